@@ -1,0 +1,32 @@
+"""Small helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension table may have to be broadcast to every
+# executor. Fixed-size catalogues (assessments, courses, sites) sit far below.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven small.
+
+    Above the bound the hint is not given and the planner keeps a shuffle join,
+    so a catalogue that grows never exhausts executor memory.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def unpivot_columns(df: DataFrame, ids: list[str], columns: list[str],
+                    name_col: str, value_col: str, cast: str = "double") -> DataFrame:
+    """Long form of ``columns``: one row per input row and column."""
+    wide = df.select(*ids, *[F.col(c).cast(cast).alias(c) for c in columns])
+    return wide.unpivot(ids or [], columns, name_col, value_col) if ids else \
+        wide.unpivot([], columns, name_col, value_col)
