@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # folder is as shared as it gets.
+        local_dir = tempfile.mkdtemp(prefix="coursepulse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", local_dir)
+        spark.sparkContext.setCheckpointDir(local_dir)
+        return local_dir
     raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 
