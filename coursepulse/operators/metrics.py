@@ -47,10 +47,12 @@ def confusion_matrix(pred: DataFrame, y: str, yhat: str, by: list[str],
     labels = (counts.select(*by, F.col("actual").alias("label"))
               .union(counts.select(*by, F.col("predicted").alias("label")))
               .where(F.col("label").isNotNull()).distinct())
-    grid = (labels.withColumnRenamed("label", "actual")
-            .join(labels.withColumnRenamed("label", "predicted"), by) if by else
-            labels.withColumnRenamed("label", "actual")
-            .join(labels.withColumnRenamed("label", "predicted"), how="cross"))
+    # Every (actual, predicted) pair of a group's labels: a grid of at most
+    # (classes x classes) cells per group, joined on the group columns.
+    keyed = labels.withColumn("_all", F.lit(0))
+    on = [*by, "_all"]
+    grid = (keyed.withColumnRenamed("label", "actual")
+            .join(keyed.withColumnRenamed("label", "predicted"), on).drop("_all"))
     dense = grid.join(counts, [*by, "actual", "predicted"], "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     cols = [*by, F.col("actual").cast("int").alias("actual"),
@@ -130,7 +132,9 @@ def roc_auc(pred: DataFrame, y: str, score: str, by: list[str],
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*by).agg(F.percentile_approx("s", probs, 10_000).alias("cuts"))
     cuts = cuts.select(*by, F.array_sort(F.array_distinct("cuts")).alias("cuts"))
-    tagged = (counts.join(F.broadcast(cuts), by) if by else counts.join(F.broadcast(cuts), how="cross")) \
+    # One row of cut points per group: (groups x buckets) values, broadcast.
+    tagged = (counts.join(F.broadcast(cuts), by) if by else
+              counts.withColumn("cuts", cuts.select("cuts").scalar())) \
         .withColumn("bucket", F.size(F.filter("cuts", lambda c: c <= F.col("s")))).drop("cuts")
     totals = tagged.groupBy(*by, "bucket").agg(F.sum("neg").alias("bneg"))
     before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

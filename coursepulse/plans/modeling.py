@@ -397,3 +397,42 @@ def cluster_sweep_result(spark: SparkSession, base: str, ks=(2, 3, 4), restarts:
 
 def cluster_sweep(spark: SparkSession, base: str) -> DataFrame:
     return cluster_sweep_result(spark, base)[0]
+
+
+# --- features and splits as tables ----------------------------------------------------------
+
+def dummy_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """Indicator columns of the four categorical features, in matrix order."""
+    fitted = fe.fit_features(analytic_table(spark, base), ENROLMENT_SPEC)
+    return fe.vocabulary_table(spark, fitted.vocabulary, len(ENROLMENT_SPEC.numeric) + 1)
+
+
+def standardized_features(spark: SparkSession, base: str) -> DataFrame:
+    """The scaled feature matrix in long form: one row per enrolment and feature."""
+    table = analytic_table(spark, base)
+    fitted = fe.fit_features(table, ENROLMENT_SPEC)
+    return fe.long_features(fitted.scaled(table, K), K, fitted.names)
+
+
+def stratified_split(spark: SparkSession, base: str, seed: int = md.DEFAULT_SEED) -> DataFrame:
+    """Seeded stratified 75/25 split for the binary and the ordinal target."""
+    table = analytic_table(spark, base).select(*K, "target_bin", "target_ord")
+    parts = []
+    for label in ["target_bin", "target_ord"]:
+        split, _ = fe.seeded_split(table, K, label, seed)
+        parts.append(split.select(*K, F.lit(label).alias("label_name"), "side"))
+    return parts[0].unionByName(parts[1])
+
+
+def holdout_split(spark: SparkSession, base: str, seed: int = md.DEFAULT_SEED) -> DataFrame:
+    """Seeded 75/25 split of the enrolments that have a mean score."""
+    table = analytic_table(spark, base).where(F.col("score_medio").isNotNull()).select(*K)
+    split, _ = fe.seeded_split(table, K, None, seed, stratify=False)
+    return split.select(*K, "side")
+
+
+def best_model_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Winner of each supervised task with its metric, split sizes and counts."""
+    from coursepulse.operators.reporting import best_model_summary as summary
+    return summary([binary_task(spark, base), ordinal_task(spark, base),
+                    regression_task(spark, base), research_task(spark, base)])
