@@ -161,23 +161,30 @@ def regress(matrix: Matrix, label: str, tarea: str, key: list[str],
 
 # --- task builders over a source folder ------------------------------------------------
 
-def _enrolment_matrix(spark: SparkSession, base: str, scored_only: bool = False) -> Matrix:
-    table = analytic_table(spark, base)
+def matrix_of(table: DataFrame, scored_only: bool = False) -> Matrix:
+    """Scaled matrix of analytic rows (all, or those with a mean score)."""
     if scored_only:
         table = table.where(F.col("score_medio").isNotNull())
     return enrolment_matrix(table, [*K, "target_bin", "target_ord", "score_medio"])
 
 
-def binary_task(spark, base, settings=md.ModelSettings()) -> TaskResult:
-    return classify(_enrolment_matrix(spark, base), "target_bin", TASK_BINARY, K, settings)
+def _enrolment_matrix(spark: SparkSession, base: str, scored_only: bool = False) -> Matrix:
+    return matrix_of(analytic_table(spark, base), scored_only)
+
+
+def binary_task(spark, base, settings=md.ModelSettings(), table=None) -> TaskResult:
+    table = analytic_table(spark, base) if table is None else table
+    return classify(matrix_of(table), "target_bin", TASK_BINARY, K, settings)
 
 
-def ordinal_task(spark, base, settings=md.ModelSettings()) -> TaskResult:
-    return classify(_enrolment_matrix(spark, base), "target_ord", TASK_ORDINAL, K, settings)
+def ordinal_task(spark, base, settings=md.ModelSettings(), table=None) -> TaskResult:
+    table = analytic_table(spark, base) if table is None else table
+    return classify(matrix_of(table), "target_ord", TASK_ORDINAL, K, settings)
 
 
-def regression_task(spark, base, settings=md.ModelSettings()) -> TaskResult:
-    return regress(_enrolment_matrix(spark, base, scored_only=True), "score_medio",
+def regression_task(spark, base, settings=md.ModelSettings(), table=None) -> TaskResult:
+    table = analytic_table(spark, base) if table is None else table
+    return regress(matrix_of(table, scored_only=True), "score_medio",
                    TASK_REGRESSION, K, settings)
 
 
@@ -376,9 +383,9 @@ def kmeans_assignments(spark: SparkSession, base: str, k: int = 3, restarts: int
 
 
 def cluster_sweep_result(spark: SparkSession, base: str, ks=(2, 3, 4), restarts: int = 10,
-                         n_anchors: int | None = None):
+                         n_anchors: int | None = None, table: DataFrame | None = None):
     """k-means for each k on all scaled rows: inertia, silhouette and assignments."""
-    matrix = _enrolment_matrix(spark, base)
+    matrix = matrix_of(analytic_table(spark, base) if table is None else table)
     rows = _cut(matrix.rows.select(*K, "features")
                 .withColumn("row_id", F.xxhash64(*[F.col(c) for c in K])))
     out, assignments = [], {}
