@@ -45,6 +45,8 @@ def fit_vocabulary(df: DataFrame, columns: list[str], prefixes: dict[str, str] |
     metadata, a few dozen values) reach the driver.
     """
     prefixes = prefixes or {c: c for c in columns}
+    if not columns:
+        return Vocabulary((), ())
     row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c)
                    for c in columns]).first()
     levels = tuple((c, tuple(sorted(row[c] or [])[1:])) for c in columns)

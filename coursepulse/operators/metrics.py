@@ -129,13 +129,18 @@ def roc_auc(pred: DataFrame, y: str, score: str, by: list[str],
     s = F.col(score).cast("double")
     counts = pred.where(F.col(score).isNotNull() & F.col(y).isin(0, 1)).groupBy(*by, s.alias("s")).agg(
         F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) == 0).alias("neg"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*by).agg(F.percentile_approx("s", probs, 10_000).alias("cuts"))
-    cuts = cuts.select(*by, F.array_sort(F.array_distinct("cuts")).alias("cuts"))
-    # One row of cut points per group: (groups x buckets) values, broadcast.
-    tagged = (counts.join(F.broadcast(cuts), by) if by else
-              counts.withColumn("cuts", cuts.select("cuts").scalar())) \
-        .withColumn("bucket", F.size(F.filter("cuts", lambda c: c <= F.col("s")))).drop("cuts")
+    if buckets <= 1:
+        tagged = counts.withColumn("bucket", F.lit(0))
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = counts.groupBy(*by).agg(F.percentile_approx("s", probs, 10_000).alias("cuts"))
+        cuts = cuts.select(*by, F.array_sort(F.array_distinct("cuts")).alias("cuts"))
+        # One row of cut points per group: (groups x buckets) values, broadcast.
+        tagged = (counts.join(F.broadcast(cuts), by) if by else
+                  counts.withColumn("cuts", cuts.select("cuts").scalar()))
+        tagged = tagged.withColumn(
+            "bucket", F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")),
+                                      lambda c: c <= F.col("s")))).drop("cuts")
     totals = tagged.groupBy(*by, "bucket").agg(F.sum("neg").alias("bneg"))
     before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("neg_before", F.coalesce(F.sum("bneg").over(before), F.lit(0)))
