@@ -80,10 +80,17 @@ class Scaler:
 
 
 def fit_scaler(df: DataFrame, names: list[str]) -> Scaler:
-    row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)],
-                 *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(names)]).first()
-    return Scaler(tuple(names), tuple(row[f"m{i}"] or 0.0 for i in range(len(names))),
-                  tuple(row[f"s{i}"] or 0.0 for i in range(len(names))))
+    """Mean and population std of each column, as one grouped aggregate in long form."""
+    if not names:
+        return Scaler((), (), ())
+    structs = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x"))
+               for i, c in enumerate(names)]
+    rows = (df.select(F.inline(F.array(*structs))).groupBy("i")
+            .agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).collect())
+    got = {r["i"]: r for r in rows}
+    return Scaler(tuple(names),
+                  tuple((got[i]["m"] if i in got else None) or 0.0 for i in range(len(names))),
+                  tuple((got[i]["s"] if i in got else None) or 0.0 for i in range(len(names))))
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,11 @@ DEFAULT_SEED = 42
 # Depth cap for the forests; the trees are otherwise grown until pure.
 FOREST_MAX_DEPTH = 12
 
+# How forests are grown, not what they learn: more node statistics per pass
+# over the data (fewer passes for 200 deep trees) and node ids cached with the
+# rows instead of shipping the trees to every task on each pass.
+FOREST_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+
 CLASSIFIER_ORDER = ["logistic_regression", "random_forest", "gradient_boosting"]
 REGRESSOR_ORDER = ["linear_regression", "random_forest", "gradient_boosting"]
 
@@ -48,7 +53,7 @@ def make_classifier(name: str, n_train: int, n_classes: int, settings: ModelSett
         return RandomForestClassifier(
             numTrees=settings.forest_trees, featureSubsetStrategy="sqrt", impurity="gini",
             maxDepth=settings.forest_depth, maxBins=64, bootstrap=True,
-            seed=settings.seed, **common)
+            seed=settings.seed, **FOREST_EXECUTION, **common)
     if name == "gradient_boosting":
         gbt = GBTClassifier(maxIter=settings.boosting_stages, maxDepth=3, stepSize=0.1,
                             lossType="logistic", seed=settings.seed, maxBins=64, **common)
@@ -69,7 +74,7 @@ def make_regressor(name: str, settings: ModelSettings, label: str = "label",
         return RandomForestRegressor(
             numTrees=settings.forest_trees, featureSubsetStrategy="all", impurity="variance",
             maxDepth=settings.forest_depth, maxBins=64, bootstrap=True,
-            seed=settings.seed, **common)
+            seed=settings.seed, **FOREST_EXECUTION, **common)
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=settings.boosting_stages, maxDepth=3, stepSize=0.1,
                             lossType="squared", seed=settings.seed, maxBins=64, **common)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.operators import stats
-from coursepulse.plans.enrolment import analytic_table
+from coursepulse.plans.enrolment import analytic_table, materialized_analytic_table
 from coursepulse.schemas import K, PROFILED_COLUMNS
 from coursepulse.sources.tables import read_table
 
@@ -24,15 +24,15 @@ def value_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, base: str) -> DataFrame:
-    return stats.histogram(analytic_table(spark, base), "score_medio")
+    return stats.histogram(materialized_analytic_table(spark, base), "score_medio")
 
 
 def density_curve(spark: SparkSession, base: str) -> DataFrame:
-    return stats.density_curve(analytic_table(spark, base), "score_medio")
+    return stats.density_curve(materialized_analytic_table(spark, base), "score_medio")
 
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
-    return stats.box_stats(analytic_table(spark, base), "vle_total_clics", "final_result")
+    return stats.box_stats(materialized_analytic_table(spark, base), "vle_total_clics", "final_result")
 
 
 def correlation(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import enrolment as en
+from coursepulse.session import ensure_checkpoint_dir
 from coursepulse.sources.tables import read_table
 
 ENROLMENT_SOURCES = ["student_info", "student_registration", "student_vle",
@@ -33,6 +34,17 @@ def analytic_table(spark: SparkSession, base: str, output: str | None = None) ->
     return spark.read.parquet(output)
 
 
+def materialized_analytic_table(spark: SparkSession, base: str) -> DataFrame:
+    """The analytic table written once to the shared checkpoint folder.
+
+    Jobs that pass over the table several times (fitting, then applying;
+    layout, then counting) read the stored rows instead of recomputing the
+    joins on every pass, and a lost executor costs a re-read.
+    """
+    ensure_checkpoint_dir(spark)
+    return analytic_table(spark, base).checkpoint(eager=True)
+
+
 def unfilled_analytic_table(spark: SparkSession, base: str) -> DataFrame:
     return en.unfilled_analytic_table(*_sources(spark, base))
 

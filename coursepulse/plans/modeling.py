@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from coursepulse.operators import features as fe
 from coursepulse.operators import metrics as mx
 from coursepulse.operators import models as md
 from coursepulse.operators.silhouette import silhouette
-from coursepulse.plans.enrolment import analytic_table
+from coursepulse.plans.enrolment import materialized_analytic_table as analytic_table
 from coursepulse.plans.enrolment import research_table as research_rows
 from coursepulse.schemas import (BINARY_CLASS_NAMES, CATEGORICAL_FEATURES, K,
                                  NUMERIC_FEATURES, OUTCOME_ORDER, RESEARCH_CATEGORICAL,
@@ -43,6 +44,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _training_copy(df: DataFrame) -> DataFrame:
+    """Checkpointed rows kept in executor memory (spilling to disk) while the
+    iterative learners pass over them; the checkpoint backs any lost block."""
+    return _cut(df).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class Matrix:
     """Rows with keys, labels and a scaled feature vector, plus how it was fitted."""
@@ -94,7 +101,7 @@ def classify(matrix: Matrix, label: str, tarea: str, key: list[str] | None,
         split, plan = fe.seeded_split_multiset(base, label, settings.seed, test_fraction)
     else:
         split, plan = fe.seeded_split(base, key, label, settings.seed, test_fraction)
-    split = _cut(split)
+    split = _training_copy(split)
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     n_classes = int(base.agg(F.max(label)).first()[0]) + 1
@@ -139,7 +146,7 @@ def regress(matrix: Matrix, label: str, tarea: str, key: list[str],
     spark = matrix.rows.sparkSession
     base = matrix.rows.withColumn("label", F.col(label).cast("double"))
     split, plan = fe.seeded_split(base, key, None, settings.seed, test_fraction, stratify=False)
-    split = _cut(split)
+    split = _training_copy(split)
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     preds, fitted, imps = [], {}, {}
@@ -211,7 +218,7 @@ def classify_presplit(rows: DataFrame, label: str, tarea: str, plan: fe.SplitPla
                       models=md.CLASSIFIER_ORDER) -> TaskResult:
     """As classify, for rows that already carry their ``side``."""
     spark = rows.sparkSession
-    rows = _cut(rows.withColumn("label", F.col(label).cast("double")))
+    rows = _training_copy(rows.withColumn("label", F.col(label).cast("double")))
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     preds, fitted, imps = [], {}, {}
@@ -374,7 +381,7 @@ def kmeans_assignments(spark: SparkSession, base: str, k: int = 3, restarts: int
                        ) -> DataFrame:
     """Segment of every labelled enrolment and its distance to the segment centre."""
     matrix = _enrolment_matrix(spark, base)
-    rows = _cut(matrix.rows.select(*K, "features"))
+    rows = _training_copy(matrix.rows.select(*K, "features"))
     fit = md.best_kmeans(rows, k, restarts)
     assigned = fit.model.transform(rows).withColumn("cluster", F.col("prediction").cast("int"))
     assigned = assigned.withColumn("x", vector_to_array("features"))
@@ -386,8 +393,8 @@ def cluster_sweep_result(spark: SparkSession, base: str, ks=(2, 3, 4), restarts:
                          n_anchors: int | None = None, table: DataFrame | None = None):
     """k-means for each k on all scaled rows: inertia, silhouette and assignments."""
     matrix = matrix_of(analytic_table(spark, base) if table is None else table)
-    rows = _cut(matrix.rows.select(*K, "features")
-                .withColumn("row_id", F.xxhash64(*[F.col(c) for c in K])))
+    rows = _training_copy(matrix.rows.select(*K, "features")
+                          .withColumn("row_id", F.xxhash64(*[F.col(c) for c in K])))
     out, assignments = [], {}
     for k in ks:
         fit = md.best_kmeans(rows, k, restarts)

@@ -63,7 +63,7 @@ def eda_report_of(table: DataFrame) -> DataFrame:
 
 def eda_report(spark: SparkSession, base: str) -> DataFrame:
     """Exploratory report over the analytic table, in long form."""
-    from coursepulse.plans.enrolment import analytic_table
+    from coursepulse.plans.enrolment import materialized_analytic_table as analytic_table
     return eda_report_of(analytic_table(spark, base))
 
 
@@ -165,7 +165,7 @@ def full_run(spark: SparkSession, base: str) -> DataFrame:
 def write_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Train all supervised tasks and write their test predictions."""
     settings = mo.md.ModelSettings()
-    from coursepulse.plans.enrolment import analytic_table
+    from coursepulse.plans.enrolment import materialized_analytic_table as analytic_table
     table = analytic_table(spark, base)
     tasks = [mo.binary_task(spark, base, settings, table),
              mo.ordinal_task(spark, base, settings, table),
