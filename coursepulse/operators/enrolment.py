@@ -244,3 +244,47 @@ def research_table(assess_detail: DataFrame, vle_clickstream: DataFrame) -> Data
           for c in ["vle_total_clics", "vle_sesiones", "vle_sitios"]],
         F.coalesce(F.col("assessment_type").cast("string"), F.lit("None"))
          .alias("assessment_type"))
+
+
+# --- course activity profile ------------------------------------------------------------
+
+def weekly_activity_profile(student_vle: DataFrame, vle: DataFrame) -> DataFrame:
+    """Clicks per course presentation, activity type and week of the presentation.
+
+    Week is floor(day / 7), so days before the start fall in negative weeks.
+    Clicks on sites missing from the catalogue keep a null activity type. The
+    site catalogue is broadcast after a bounded row count; the hot homepage
+    groups are combined map-side before the shuffle.
+    """
+    sites = vle.select("id_site", "activity_type")
+    clicks = student_vle.join(small_side(sites), "id_site", "left")
+    week = F.floor(F.col("date_interaction") / 7).cast("int")
+    return clicks.groupBy("code_module", "code_presentation", "activity_type",
+                          week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum("sum_click").cast("bigint").alias("total_clicks"),
+        F.countDistinct("id_student").alias("n_students"))
+
+
+def engagement_timeline(student_info: DataFrame, student_vle: DataFrame,
+                        student_registration: DataFrame) -> DataFrame:
+    """Per enrolment: first and last active day, active days, and the gap to unregistration.
+
+    Shows how early a withdrawal is visible in the click log: for unregistered
+    enrolments, days_silent_before_unregistration = unregistration day minus the
+    last active day (null without clicks or without an unregistration day).
+    """
+    activity = student_vle.groupBy(*K).agg(
+        F.min("date_interaction").alias("first_active_day"),
+        F.max("date_interaction").alias("last_active_day"),
+        F.countDistinct("date_interaction").alias("active_days"))
+    unreg = student_registration.groupBy(*K).agg(
+        F.min("date_unregistration").alias("date_unregistration"))
+    spine = student_info.select(*K, strip_ws("final_result").alias("final_result"))
+    out = spine.join(activity, K, "left").join(unreg, K, "left")
+    return out.select(
+        *K, "final_result", "first_active_day", "last_active_day",
+        F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days"),
+        "date_unregistration",
+        (F.col("date_unregistration") - F.col("last_active_day")).cast("int")
+        .alias("days_silent_before_unregistration"))

@@ -88,3 +88,16 @@ def research_click_agg(spark: SparkSession, base: str) -> DataFrame:
 def research_table(spark: SparkSession, base: str) -> DataFrame:
     return en.research_table(read_table(spark, base, "assess_detail"),
                              read_table(spark, base, "vle_clickstream"))
+
+
+def weekly_activity_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per course presentation, activity type and week: records, clicks, students."""
+    return en.weekly_activity_profile(read_table(spark, base, "student_vle"),
+                                      read_table(spark, base, "vle"))
+
+
+def engagement_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """First and last active day per enrolment against its unregistration day."""
+    return en.engagement_timeline(read_table(spark, base, "student_info"),
+                                  read_table(spark, base, "student_vle"),
+                                  read_table(spark, base, "student_registration"))
