@@ -52,9 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name; its own
         # folder is as shared as it gets.
         local_dir = tempfile.mkdtemp(prefix="coursepulse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", local_dir)
         spark.sparkContext.setCheckpointDir(local_dir)
-        return local_dir
+        return spark.sparkContext.getCheckpointDir() or local_dir
     raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 

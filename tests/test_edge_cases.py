@@ -12,6 +12,7 @@ from coursepulse.schemas import IMD_ORDER, STUDENT_INFO
 
 
 def _info(spark, outcomes):
+    # made-up enrolment rows for the test
     rows = [(i, "AAA", "2022J", "M", "R", "E", None, "0-35", 0, 60, "N", o)
             for i, o in enumerate(outcomes)]
     return spark.createDataFrame(rows, STUDENT_INFO)
@@ -81,3 +82,52 @@ def test_broken_contract_counts_three_problems(spark):
     assert rep["final_result"].missing == ["Distinction"]
     assert not rep["student_info"].problem
     assert rep["final_result"].n_problems == 3
+
+
+def test_histogram_single_value_and_empty(spark):
+    one = spark.createDataFrame([(7.0,), (7.0,), (None,)], "x double")
+    rows = stats.histogram(one, "x").collect()
+    assert [(r.bin, r.lower, r.upper, r.n) for r in rows] == [(0, 6.5, 7.5, 2)]
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert stats.histogram(empty, "x").count() == 0
+    assert stats.density_curve(one, "x").count() == 0
+
+
+def test_histogram_counts_every_value(spark):
+    vals = [float(v) for v in range(0, 101)] + [100.0, 0.0]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    rows = stats.histogram(df, "x").orderBy("bin").collect()
+    assert sum(r.n for r in rows) == len(vals)
+    assert rows[0].lower == 0.0 and rows[-1].upper == 100.0
+    for r in rows:
+        inside = [v for v in vals if r.lower <= v < r.upper or (r.bin == len(rows) - 1 and v == r.upper)]
+        assert len(inside) == r.n
+
+
+def test_density_integrates_to_about_one(spark):
+    import numpy as np
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(float(v),) for v in rng.normal(50, 10, 500)], "x double")
+    rows = stats.density_curve(df, "x").orderBy("point").collect()
+    xs = [r.x for r in rows]
+    area = sum((xs[i + 1] - xs[i]) * (rows[i].density + rows[i + 1].density) / 2
+               for i in range(len(rows) - 1))
+    assert len(rows) == 200 and 0.9 < area < 1.0
+
+
+def test_view_compares_text_as_the_database(spark):
+    from coursepulse.operators.enrolment import analytic_view
+    from coursepulse.schemas import (ASSESSMENTS, STUDENT_ASSESSMENT, STUDENT_REGISTRATION,
+                                     STUDENT_VLE)
+    # made-up enrolment, registration and click rows for the test
+    info = _info(spark, ["pass ", "Fail\t", None])
+    reg = spark.createDataFrame([(0, "aaa", "2022J  ", -5, None)], STUDENT_REGISTRATION)
+    vle = spark.createDataFrame([(0, 1, "AAA", "2022j", 3, 4), (0, 2, "AAA", "2022J", 3, None)],
+                                STUDENT_VLE)
+    sub = spark.createDataFrame([], STUDENT_ASSESSMENT)
+    asm = spark.createDataFrame([], ASSESSMENTS)
+    rows = {r.id_student: r for r in analytic_view(info, reg, vle, sub, asm).collect()}
+    assert (rows[0].target_bin, rows[0].target_ord, rows[0].date_registration) == (1, 2, -5)
+    assert (rows[0].vle_total_clics, rows[0].vle_interacciones, rows[0].vle_sitios) == (4, 2, 2)
+    assert (rows[1].target_bin, rows[1].target_ord) == (0, None)
+    assert (rows[2].target_bin, rows[2].target_ord, rows[2].vle_sitios) == (0, None, None)
