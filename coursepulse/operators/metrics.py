@@ -7,6 +7,10 @@ per-model confusion counts (a few rows per class) are combined afterwards.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,30 +121,55 @@ def accuracy(pred: DataFrame, y: str, yhat: str, by: list[str]) -> DataFrame:
         F.avg(F.col(y).eqNullSafe(F.col(yhat)).cast("double")).alias("accuracy"))
 
 
+# Distinct scores per ordering window in the exact ROC area, and the most ranges.
+AUC_SCORES_PER_RANGE = 200_000
+AUC_MAX_RANGES = 20_000
+
+
+def _score_ranges(counts: DataFrame, by: list[str], ranges: int) -> DataFrame:
+    """Tag each distinct score with the index of its quantile range, per group.
+
+    Cut points come from one approximate-quantile aggregate per group; the index
+    is found by binary search (MLlib's Bucketizer), so the cost per score is
+    logarithmic in the number of ranges. Equal scores always share a range.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 10 * ranges)
+    cut_rows = counts.groupBy(*by).agg(
+        F.percentile_approx("s", probs, accuracy).alias("cuts")).collect()
+    parts = []
+    for row in cut_rows:
+        cuts = sorted(set(row["cuts"] or []))
+        splits = [float("-inf")] + cuts + [float("inf")]
+        cond = F.lit(True)
+        for c in by:
+            cond = cond & F.col(c).eqNullSafe(F.lit(row[c]))
+        part = counts.where(cond)
+        parts.append(Bucketizer(splits=splits, inputCol="s", outputCol="_bk")
+                     .transform(part).withColumn("bucket", F.col("_bk").cast("int"))
+                     .drop("_bk"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def roc_auc(pred: DataFrame, y: str, score: str, by: list[str],
-            buckets: int = 256) -> DataFrame:
+            buckets: int | None = None) -> DataFrame:
     """Exact ROC area: P(score of a positive > score of a negative), ties half.
 
-    Rows are first reduced to (score, positives, negatives). The distinct
-    scores are cut into ranges by approximate quantiles; running negative counts
-    are taken over the small per-range totals and then within each range only,
-    so no window ever spans all scores of a model. Null unless both labels occur.
+    Rows are first reduced to (score, positives, negatives) with map-side
+    combining, so a score shared by many rows is one row. When a group has more
+    distinct scores than one ordering window should hold, the scores are cut
+    into quantile ranges; running negative counts are taken over the small
+    per-range totals and then within each range, so no window spans all scores
+    of a model. Null unless both labels occur.
     """
     s = F.col(score).cast("double")
     counts = pred.where(F.col(score).isNotNull() & F.col(y).isin(0, 1)).groupBy(*by, s.alias("s")).agg(
         F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) == 0).alias("neg"))
-    if buckets <= 1:
-        tagged = counts.withColumn("bucket", F.lit(0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = counts.groupBy(*by).agg(F.percentile_approx("s", probs, 10_000).alias("cuts"))
-        cuts = cuts.select(*by, F.array_sort(F.array_distinct("cuts")).alias("cuts"))
-        # One row of cut points per group: (groups x buckets) values, broadcast.
-        tagged = (counts.join(F.broadcast(cuts), by) if by else
-                  counts.withColumn("cuts", cuts.select("cuts").scalar()))
-        tagged = tagged.withColumn(
-            "bucket", F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")),
-                                      lambda c: c <= F.col("s")))).drop("cuts")
+    if buckets is None:
+        largest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+        buckets = min(AUC_MAX_RANGES, max(1, math.ceil(largest / AUC_SCORES_PER_RANGE)))
+    tagged = counts.withColumn("bucket", F.lit(0)) if buckets <= 1 else \
+        _score_ranges(counts, by, buckets)
     totals = tagged.groupBy(*by, "bucket").agg(F.sum("neg").alias("bneg"))
     before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("neg_before", F.coalesce(F.sum("bneg").over(before), F.lit(0)))

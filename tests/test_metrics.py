@@ -157,3 +157,13 @@ def test_silhouette_exact_and_sampled(spark, monkeypatch):
     assert again.n_anchors == 100 and math.isclose(again.silhouette, same.silhouette, abs_tol=1e-12)
     single = spark.createDataFrame([(1, [0.0], 0), (2, [1.0], 0)], "id long, x array<double>, c int")
     assert silhouette(single, "x", "c", "id").first().silhouette is None
+
+
+def test_auc_per_group_with_ranges(spark):
+    rnd = random.Random(9)
+    rows = [(m, rnd.randint(0, 1), round(rnd.random(), 2)) for m in ["a", "b"] for _ in range(400)]
+    df = spark.createDataFrame(rows, "modelo string, y int, p double")
+    got = {r.modelo: r.auc for r in mx.roc_auc(df, "y", "p", ["modelo"], buckets=8).collect()}
+    for m in ["a", "b"]:
+        want = _auc_brute([(y, p) for mm, y, p in rows if mm == m])
+        assert math.isclose(got[m], want, abs_tol=1e-12)
