@@ -59,7 +59,7 @@ def test_vocabulary_and_scaling(spark):
     assert [r[0] for r in f2.scaled(const, []).collect()] == [0.0, 0.0]
 
 
-def _logistic_reference(x, y, c=1.0, iters=50):
+def _logistic_optimum(x, y, c=1.0, iters=50):
     """Newton's method on 0.5|w|^2 + C sum(logloss), intercept unpenalised."""
     xb = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(xb.shape[1])
@@ -90,7 +90,7 @@ def test_logistic_matches_reference_optimum(planted):
     model = md.make_classifier("logistic_regression", len(y), 2, md.ModelSettings()).fit(df)
     got = np.array([r.p for r in md.predict_classes(model, df, 2).orderBy("id")
                     .select(F.col("p_pos").alias("p")).collect()])
-    assert np.max(np.abs(got - _logistic_reference(x, y))) < 1e-4
+    assert np.max(np.abs(got - _logistic_optimum(x, y))) < 1e-4
 
 
 def test_linear_regression_matches_least_squares(spark):
