@@ -101,3 +101,18 @@ def engagement_timeline(spark: SparkSession, base: str) -> DataFrame:
     return en.engagement_timeline(read_table(spark, base, "student_info"),
                                   read_table(spark, base, "student_vle"),
                                   read_table(spark, base, "student_registration"))
+
+
+def build_analytic_table(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Build and store the analytic table with its pre-fill null audit.
+
+    Writes ``<output>/analytic_table`` and ``<output>/null_audit`` (replacing an
+    earlier run; a fresh folder below the shared checkpoint folder when no
+    output is given) and returns the stored table.
+    """
+    from coursepulse.session import scratch_path
+    output = (output or scratch_path(spark, "analytic-table")).rstrip("/")
+    bundle = analytic_table_bundle(spark, base)
+    bundle.table.write.mode("overwrite").parquet(f"{output}/analytic_table")
+    bundle.null_audit.write.mode("overwrite").parquet(f"{output}/null_audit")
+    return spark.read.parquet(f"{output}/analytic_table")
