@@ -93,50 +93,59 @@ def _mark_best(metrics: DataFrame, metric: str, order: list[str]) -> DataFrame:
 
 def classify(matrix: Matrix, label: str, tarea: str, key: list[str] | None,
              settings: md.ModelSettings = md.ModelSettings(), models=md.CLASSIFIER_ORDER,
-             test_fraction: float = 0.25, multiset: bool = False) -> TaskResult:
-    """Stratified split, three classifiers, scored on the test rows."""
-    spark = matrix.rows.sparkSession
+             test_fraction: float = 0.25) -> TaskResult:
+    """Stratified exact split, then the classifiers, scored on the test rows."""
     base = matrix.rows.withColumn("label", F.col(label).cast("double"))
-    if multiset:
-        split, plan = fe.seeded_split_multiset(base, label, settings.seed, test_fraction)
-    else:
-        split, plan = fe.seeded_split(base, key, label, settings.seed, test_fraction)
-    split = _training_copy(split)
-    train = split.where(F.col("side") == "train")
-    test = split.where(F.col("side") == "test")
-    n_classes = int(base.agg(F.max(label)).first()[0]) + 1
+    split, plan = fe.seeded_split(base, key, label, settings.seed, test_fraction)
+    return fit_and_score(split, label, tarea, plan, matrix, settings, models, key or [])
+
+
+def fit_and_score(rows: DataFrame, label: str, tarea: str, plan: fe.SplitPlan, matrix: Matrix,
+                  settings: md.ModelSettings, models=md.CLASSIFIER_ORDER,
+                  key: list[str] = ()) -> TaskResult:
+    """Fit each classifier on the 'train' rows and score the 'test' rows.
+
+    ``rows`` carry ``side``, ``label`` (double) and ``features``. Binary tasks
+    get macro metrics, accuracy, ROC area, positive-class counts and F1, and the
+    error of the hard predictions; multiclass tasks macro metrics and accuracy.
+    """
+    spark = rows.sparkSession
+    rows = _training_copy(rows.withColumn("label", F.col(label).cast("double")))
+    train = rows.where(F.col("side") == "train")
+    test = rows.where(F.col("side") == "test")
+    n_classes = int(rows.agg(F.max(label)).first()[0]) + 1
+    binary = n_classes <= 2
+    key = list(key)
     preds, fitted, imps = [], {}, {}
-    keep = (key or []) + [label]
     for name in models:
         model = md.make_classifier(name, plan.n - plan.n_test, n_classes, settings).fit(train)
         fitted[name] = model
         imps[name] = md.importances(model, matrix.names)
-        p = md.predict_classes(model, test.select(*keep, "features"), n_classes)
-        preds.append(p.select(F.lit(name).alias("modelo"), *(key or []),
+        p = md.predict_classes(model, test.select(*key, label, "features"), n_classes)
+        preds.append(p.select(F.lit(name).alias("modelo"), *key,
                               F.col(label).cast("int").alias("y_test"), "y_pred", "p_pos",
                               "p_max"))
     predictions = _cut(reduce(DataFrame.unionByName, preds))
     by = ["modelo"]
-    macro = mx.macro_metrics(predictions, "y_test", "y_pred", by)
-    acc = mx.accuracy(predictions, "y_test", "y_pred", by).drop("n")
-    out = macro.join(acc, by)
-    binary = n_classes <= 2
+    out = (mx.macro_metrics(predictions, "y_test", "y_pred", by)
+           .join(mx.accuracy(predictions, "y_test", "y_pred", by).drop("n"), by))
     if binary:
-        auc = mx.roc_auc(predictions, "y_test", "p_pos", by).select("modelo", F.col("auc").alias("roc_auc"))
+        auc = mx.roc_auc(predictions, "y_test", "p_pos", by).select(
+            "modelo", F.col("auc").alias("roc_auc"))
         conf = mx.binary_f1(mx.binary_confusion(predictions, "y_test", "y_pred", by)) \
             .select("modelo", "tp", "fp", "tn", "fn", F.col("f1").alias("f1_manual"))
         errs = mx.label_error_metrics(predictions, "y_test", "y_pred", by)
         out = out.join(auc, by, "left").join(conf, by).join(errs, by)
     else:
         out = out.withColumn("roc_auc", F.lit(None).cast("double"))
-    names = {i: n for i, n in enumerate(BINARY_CLASS_NAMES if binary else OUTCOME_ORDER)}
+    names = dict(enumerate(BINARY_CLASS_NAMES if binary else OUTCOME_ORDER))
     confusion = mx.confusion_matrix(predictions, "y_test", "y_pred", by, names)
-    out = out.select(F.col("modelo"), F.lit(plan.n - plan.n_test).cast("bigint").alias("n_train"),
+    out = out.select("modelo", F.lit(plan.n - plan.n_test).cast("bigint").alias("n_train"),
                      F.lit(plan.n_test).cast("bigint").alias("n_test"),
                      *[c for c in out.columns if c != "modelo"])
     metrics = _mark_best(out, "f1_macro", list(models))
     return TaskResult(tarea, metrics, predictions, _importances_frame(spark, imps),
-                      plan.n - plan.n_test, plan.n_test, fitted, confusion, split, matrix)
+                      plan.n - plan.n_test, plan.n_test, fitted, confusion, rows, matrix)
 
 
 def regress(matrix: Matrix, label: str, tarea: str, key: list[str],
@@ -203,50 +212,14 @@ def research_matrix(spark, base) -> Matrix:
 
 def research_task(spark, base, settings=md.ModelSettings()) -> TaskResult:
     """Research rows have no key: identical rows are split as interchangeable copies."""
-    m = research_matrix(spark, base)
+    raw = _cut(research_rows(spark, base))
+    fitted = fe.fit_features(raw, RESEARCH_SPEC)
+    m = Matrix(fitted.vectors(raw, list(raw.columns)), fitted)
     # The multiset split groups identical rows, so split the raw columns and
-    # rebuild the vector on each side.
-    raw = research_rows(spark, base)
+    # build the vectors of the split rows.
     split, plan = fe.seeded_split_multiset(raw, "y", settings.seed)
-    split = _cut(split)
-    vec = m.fitted.vectors(split, [*raw.columns, "side"])
-    return classify_presplit(vec, "y", TASK_RESEARCH, plan, m, settings)
-
-
-def classify_presplit(rows: DataFrame, label: str, tarea: str, plan: fe.SplitPlan,
-                      matrix: Matrix, settings: md.ModelSettings,
-                      models=md.CLASSIFIER_ORDER) -> TaskResult:
-    """As classify, for rows that already carry their ``side``."""
-    spark = rows.sparkSession
-    rows = _training_copy(rows.withColumn("label", F.col(label).cast("double")))
-    train = rows.where(F.col("side") == "train")
-    test = rows.where(F.col("side") == "test")
-    preds, fitted, imps = [], {}, {}
-    for name in models:
-        model = md.make_classifier(name, plan.n - plan.n_test, 2, settings).fit(train)
-        fitted[name] = model
-        imps[name] = md.importances(model, matrix.names)
-        p = md.predict_classes(model, test.select(label, "features"), 2)
-        preds.append(p.select(F.lit(name).alias("modelo"),
-                              F.col(label).cast("int").alias("y_test"), "y_pred", "p_pos",
-                              "p_max"))
-    predictions = _cut(reduce(DataFrame.unionByName, preds))
-    by = ["modelo"]
-    out = (mx.macro_metrics(predictions, "y_test", "y_pred", by)
-           .join(mx.accuracy(predictions, "y_test", "y_pred", by).drop("n"), by)
-           .join(mx.roc_auc(predictions, "y_test", "p_pos", by)
-                 .select("modelo", F.col("auc").alias("roc_auc")), by, "left")
-           .join(mx.binary_f1(mx.binary_confusion(predictions, "y_test", "y_pred", by))
-                 .select("modelo", "tp", "fp", "tn", "fn", F.col("f1").alias("f1_manual")), by)
-           .join(mx.label_error_metrics(predictions, "y_test", "y_pred", by), by))
-    out = out.select("modelo", F.lit(plan.n - plan.n_test).cast("bigint").alias("n_train"),
-                     F.lit(plan.n_test).cast("bigint").alias("n_test"),
-                     *[c for c in out.columns if c != "modelo"])
-    metrics = _mark_best(out, "f1_macro", list(models))
-    confusion = mx.confusion_matrix(predictions, "y_test", "y_pred", by,
-                                    dict(enumerate(BINARY_CLASS_NAMES)))
-    return TaskResult(tarea, metrics, predictions, _importances_frame(spark, imps),
-                      plan.n - plan.n_test, plan.n_test, fitted, confusion, rows, matrix)
+    vec = fitted.vectors(split, [*raw.columns, "side"])
+    return fit_and_score(vec, "y", TASK_RESEARCH, plan, m, settings)
 
 
 # --- jobs registered as queries ---------------------------------------------------------
