@@ -131,3 +131,24 @@ def test_view_compares_text_as_the_database(spark):
     assert (rows[0].vle_total_clics, rows[0].vle_interacciones, rows[0].vle_sitios) == (4, 2, 2)
     assert (rows[1].target_bin, rows[1].target_ord) == (0, None)
     assert (rows[2].target_bin, rows[2].target_ord, rows[2].vle_sitios) == (0, None, None)
+
+
+def test_unreadable_table_is_reported(spark, sf001, scratch_dir):
+    import os
+    import shutil
+
+    from coursepulse.plans import validation as vp
+    for name in ["courses", "assessments"]:
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    # a deliberately corrupted file, made up for the test
+    with open(os.path.join(scratch_dir, "vle.parquet"), "wb") as fh:
+        fh.write(b"not a parquet file")
+    tables = vp.open_tables(spark, scratch_dir, ["courses", "assessments", "vle", "student_info"])
+    inspected = {r.table_name: r for r in v.database_inspection(spark, tables).collect()}
+    assert inspected["courses"].n_rows == 27 and inspected["courses"].error is None
+    assert len(inspected["courses"].sample) == 2
+    assert inspected["vle"].error is not None and inspected["vle"].n_rows is None
+    assert inspected["student_info"].error is not None
+    sample = v.table_sample(spark, tables).collect()
+    assert sum(1 for r in sample if r.table_name == "assessments" and r.error is None) == 2
+    assert [r.row_json for r in sample if r.table_name == "vle"] == [None]
