@@ -170,7 +170,7 @@ def analytic_table(student_info: DataFrame, student_registration: DataFrame,
 def _db_text(c: Column | str) -> Column:
     """Text as the source database compares it: case-blind, trailing spaces ignored."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, " +$", ""))
+    return F.lower(F.rtrim(col))
 
 
 def _db_key(prefix: str = "") -> list[Column]:

@@ -129,3 +129,19 @@ def test_kmeans_recovers_blobs(spark):
     for r in assigned.groupBy("prediction").agg(F.avg(F.col("v")[0]).alias("m0"),
                                                   F.avg(F.col("v")[1]).alias("m1")).collect():
         assert np.allclose(centres[r.prediction], [r.m0, r.m1], atol=1e-9)
+
+
+from hypothesis import given, settings as hsettings, strategies as st
+
+
+@hsettings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.integers(0, 6), st.integers(1, 10_000), min_size=1, max_size=7))
+def test_train_quotas_are_exact_and_proportional(counts):
+    n = sum(counts.values())
+    n_test = math.ceil(0.25 * n)
+    quotas = fe.train_quotas(counts, n_test)
+    assert sum(quotas.values()) == n - n_test
+    for c, k in counts.items():
+        exact = (n - n_test) * k / n
+        assert math.floor(exact) <= quotas[c] <= math.floor(exact) + 1
+        assert 0 <= quotas[c] <= k
