@@ -7,10 +7,11 @@ distinct keys through streaming de-duplication and counts them. No event-time
 watermark is set, so late rows are never dropped.
 
 Progress lives in checkpoint folders, so a stopped job resumes where it was.
-Each micro-batch writes a complete snapshot of its result to a folder named by
-the batch id, with a success marker; a batch replayed after a failure rewrites
-the same folder, so a restart neither loses nor double counts rows. Readers take
-the newest complete snapshot.
+Queries run in update mode: each micro-batch emits only the keys whose
+aggregates changed, with their full current values from the state store, and a
+keyed merge sink rewrites just the hash buckets holding those keys. The merged
+buckets are first staged under the batch id; a batch replayed after a failure
+reuses its staged buckets, so a restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -38,36 +39,70 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-class SnapshotSink:
-    """Versioned result table: one complete snapshot per micro-batch.
+class KeyedMergeSink:
+    """Result table updated in place by key, one hash bucket at a time.
 
-    Snapshots are folders ``batch=<id>`` below one path; Spark's writer commits a
-    folder only when its job succeeds, so readers see complete snapshots only
-    and take the newest by partition discovery.
+    The table lives in ``<path>/table`` partitioned by ``bucket``. For a batch,
+    the touched buckets are merged (current rows of other keys plus the batch's
+    rows) into ``<path>/staging/batch=<id>``, then copied over those buckets with
+    dynamic partition overwrite. Staging first means the table is only ever
+    overwritten from complete, stored data, and a replayed batch finds its
+    staged buckets and repeats only the copy.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys: list[str], n_buckets: int = 64):
         self.path = path.rstrip("/")
+        self.keys = keys
+        self.n_buckets = n_buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+
+    def _read(self, spark: SparkSession, where: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(where)
+        except Exception:  # nothing stored there yet
+            return None
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        spark = batch.sparkSession
+        staged_path = f"{self.path}/staging/batch={batch_id}"
+        staged = self._read(spark, staged_path)
+        if staged is None:
+            updates = batch.withColumn("bucket", self._bucket())
+            touched = [r[0] for r in updates.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = self._read(spark, f"{self.path}/table")
+            merged = updates
+            if current is not None:
+                changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
+                same = [current[k].eqNullSafe(changed[f"_u_{k}"]) for k in self.keys]
+                kept = current.where(F.col("bucket").isin(*touched)).join(changed, same, "left_anti")
+                merged = kept.unionByName(updates)
+            merged.write.mode("overwrite").parquet(staged_path)
+            staged = spark.read.parquet(staged_path)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("bucket").parquet(f"{self.path}/table")
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        snapshots = spark.read.parquet(self.path)
-        newest = snapshots.agg(F.max("batch")).first()[0]
-        return snapshots.where(F.col("batch") == newest).drop("batch")
+        return spark.read.parquet(f"{self.path}/table").drop("bucket")
 
 
 @dataclass
 class StreamPart:
-    """One streaming query: its result frame and where it keeps state and output."""
+    """One streaming query: its result frame, its key, and where it keeps state and output."""
     name: str
     frame: DataFrame
     folder: str
+    keys: list
+
+    def sink(self) -> KeyedMergeSink:
+        return KeyedMergeSink(f"{self.folder}/{self.name}", list(self.keys))
 
     def start(self, available_now: bool = True, trigger_seconds: int | None = None):
-        sink = SnapshotSink(f"{self.folder}/{self.name}/table")
-        writer = (self.frame.writeStream.outputMode("complete")
+        sink = self.sink()
+        writer = (self.frame.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{self.folder}/{self.name}/checkpoint")
                   .foreachBatch(sink.write))
         if available_now:
@@ -76,8 +111,8 @@ class StreamPart:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
         return writer.start()
 
-    def result(self, spark: SparkSession) -> DataFrame | None:
-        return SnapshotSink(f"{self.folder}/{self.name}/table").latest(spark)
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.sink().latest(spark)
 
 
 def run_until_caught_up(parts: list[StreamPart]) -> None:
@@ -98,7 +133,7 @@ def activity_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
     sites = (clicks.where(F.col("id_site").isNotNull()).select(*K, "id_site")
              .dropDuplicates([*K, "id_site"]).groupBy(*K)
              .agg(F.count(F.lit(1)).alias("vle_sitios")))
-    return [StreamPart("totals", totals, folder), StreamPart("sites", sites, folder)]
+    return [StreamPart("totals", totals, folder, K), StreamPart("sites", sites, folder, K)]
 
 
 def activity_result(spark: SparkSession, parts: list[StreamPart]) -> DataFrame:
@@ -128,7 +163,7 @@ def daily_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
     students = (clicks.where(F.col("id_student").isNotNull()).select(*DAY, "id_student")
                 .dropDuplicates([*DAY, "id_student"]).groupBy(*DAY)
                 .agg(F.count(F.lit(1)).alias("n_students")))
-    return [StreamPart("totals", totals, folder), StreamPart("students", students, folder)]
+    return [StreamPart("totals", totals, folder, DAY), StreamPart("students", students, folder, DAY)]
 
 
 def stream_daily_clicks(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -150,7 +185,7 @@ def assessment_parts(submissions: DataFrame, assessments: DataFrame, folder: str
         F.avg(F.col("score").cast("double")).alias("score_medio"),
         F.count(F.lit(1)).alias("n_evaluaciones"),
         F.sum(F.col("is_banked").cast("bigint")).alias("n_banked"))
-    return [StreamPart("scores", agg, folder)]
+    return [StreamPart("scores", agg, folder, K)]
 
 
 def stream_assessment_agg(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -177,7 +212,8 @@ def research_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
              .select("guid_student_id", "guid_site_id")
              .dropDuplicates(["guid_student_id", "guid_site_id"])
              .groupBy("guid_student_id").agg(F.count(F.lit(1)).alias("vle_sitios")))
-    return [StreamPart("totals", totals, folder), StreamPart("sites", sites, folder)]
+    return [StreamPart("totals", totals, folder, ["guid_student_id"]),
+            StreamPart("sites", sites, folder, ["guid_student_id"])]
 
 
 def stream_research_clicks(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
