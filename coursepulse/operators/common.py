@@ -22,11 +22,3 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     so a catalogue that grows never exhausts executor memory.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def unpivot_columns(df: DataFrame, ids: list[str], columns: list[str],
-                    name_col: str, value_col: str, cast: str = "double") -> DataFrame:
-    """Long form of ``columns``: one row per input row and column."""
-    wide = df.select(*ids, *[F.col(c).cast(cast).alias(c) for c in columns])
-    return wide.unpivot(ids or [], columns, name_col, value_col) if ids else \
-        wide.unpivot([], columns, name_col, value_col)

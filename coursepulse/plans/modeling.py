@@ -204,12 +204,6 @@ def regression_task(spark, base, settings=md.ModelSettings(), table=None) -> Tas
                    TASK_REGRESSION, K, settings)
 
 
-def research_matrix(spark, base) -> Matrix:
-    rows = research_rows(spark, base)
-    fitted = fe.fit_features(rows, RESEARCH_SPEC)
-    return Matrix(fitted.vectors(rows, list(rows.columns)), fitted)
-
-
 def research_task(spark, base, settings=md.ModelSettings()) -> TaskResult:
     """Research rows have no key: identical rows are split as interchangeable copies."""
     raw = _cut(research_rows(spark, base))

@@ -23,6 +23,9 @@ from coursepulse.session import scratch_path
 from coursepulse.sources import sinks
 from coursepulse.sources.tables import read_table
 
+# Statistic columns of describe and their names in the summary document.
+DESCRIBE_KEYS = [("count", "count"), ("mean", "mean"), ("std", "std"), ("min", "min"),
+                 ("q25", "25%"), ("q50", "50%"), ("q75", "75%"), ("max", "max")]
 CLASSIFICATION_METRICS = ["precision_macro", "recall_macro", "f1_macro", "accuracy", "roc_auc"]
 BINARY_EXTRA = ["mse", "r2"]
 
@@ -115,8 +118,7 @@ def _summary(table, null_audit, tasks, clusters, eda_tables) -> dict:
             "n_filas": table.count(),
             "distribucion_final_result": {r["value"]: r["n"] for r in counts.collect()},
             "missing_imputados": {r["feature"]: r["n_null"] for r in null_audit.collect()},
-            "describe": {r["column_name"]: {k: r4(r[k]) for k in
-                                            ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]}
+            "describe": {r["column_name"]: {label: r4(r[k]) for k, label in DESCRIBE_KEYS}
                          for r in describe.collect()},
             "kurtosis": {r["column_name"]: r4(r["kurtosis"]) for r in moments.collect()},
             "skew": {r["column_name"]: r4(r["skew"]) for r in moments.collect()},
