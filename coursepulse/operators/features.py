@@ -184,7 +184,7 @@ def _bucket_bits(n: int, target_rows: int = 100_000) -> int:
 
 
 def exact_cut(units: DataFrame, group: str, order_key: Column, tie_cols: list[str],
-              weight: str, quotas: dict) -> DataFrame:
+              weight: str, quotas: dict, total: int | None = None) -> DataFrame:
     """Mark the first ``quotas[g]`` weight of each group, in ``order_key`` order.
 
     Adds ``take`` (how much of the unit's weight falls inside the quota). The
@@ -193,7 +193,7 @@ def exact_cut(units: DataFrame, group: str, order_key: Column, tie_cols: list[st
     one bucket per group that straddles its quota, so no task sorts a class.
     """
     spark = units.sparkSession
-    n = units.agg(F.sum(weight)).first()[0] or 0
+    n = total if total is not None else (units.agg(F.sum(weight)).first()[0] or 0)
     bits = _bucket_bits(n)
     tagged = units.withColumn("_h", order_key) \
         .withColumn("_b", F.shiftright(F.col("_h"), 64 - bits))
@@ -254,7 +254,7 @@ def seeded_split(df: DataFrame, key_cols: list[str], label: str | None, seed: in
     group = F.col(label) if plan.stratified else F.lit("all")
     units = df.withColumn("_g", group).withColumn("_w", F.lit(1))
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    cut = exact_cut(units, "_g", key, key_cols, "_w", plan.quotas)
+    cut = exact_cut(units, "_g", key, key_cols, "_w", plan.quotas, plan.n)
     out = cut.withColumn("side", F.when(F.col("take") > 0, "train").otherwise("test"))
     return out.drop("_g", "_w", "take"), plan
 
@@ -277,7 +277,7 @@ def seeded_split_multiset(df: DataFrame, label: str | None, seed: int = 42,
     plan = plan_split(units, label, test_fraction, stratify, weight="_w")
     units = units.withColumn("_g", F.col(label) if plan.stratified else F.lit("all"))
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    cut = exact_cut(units, "_g", key, cols, "_w", plan.quotas)
+    cut = exact_cut(units, "_g", key, cols, "_w", plan.quotas, plan.n)
     sides = cut.select(*cols, F.inline(F.array(
         F.struct(F.lit("train").alias("side"), F.col("take").alias("copies")),
         F.struct(F.lit("test").alias("side"), (F.col("_w") - F.col("take")).alias("copies")))))
