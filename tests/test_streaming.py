@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from coursepulse.operators.enrolment import activity_agg
 from coursepulse.schemas import STUDENT_VLE
 from coursepulse.streaming import aggregates as st
@@ -50,3 +52,26 @@ def test_upsert_matches_full_build_and_replays(spark, sf001):
     assert sorted(before) == sorted(ups.current().collect())
     full = analytic_table(*[t[n] for n in names]).table
     _same(ups.current(), full.select(*ups.current().columns))
+
+
+def test_merge_sink_replay_and_recovery(spark):
+    root = tempfile.mkdtemp(prefix="sink-")
+    sink = st.KeyedMergeSink(root, ["k"], n_buckets=4)
+    first = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k int, v int")
+    second = spark.createDataFrame([(2, 25), (4, 40)], "k int, v int")
+    sink.write(first, 0)
+    sink.write(second, 1)
+    want = sorted(sink.latest(spark).collect())
+    assert want == sorted([(1, 10), (2, 25), (3, 30), (4, 40)])
+    # a replayed batch finds its staged buckets and leaves the table as it was
+    sink.write(second, 1)
+    assert sorted(sink.latest(spark).collect()) == want
+    # a batch that stopped after staging is completed from the staged rows
+    third = spark.createDataFrame([(1, 11)], "k int, v int")
+    staged = third.withColumn("bucket", F.pmod(F.xxhash64("k"), F.lit(4)).cast("int"))
+    current = spark.read.parquet(f"{root}/table")
+    bucket = staged.first().bucket
+    merged = current.where(F.col("bucket") == bucket).where("k <> 1").unionByName(staged)
+    merged.write.parquet(f"{root}/staging/batch=2")
+    sink.write(third, 2)
+    assert sorted(sink.latest(spark).collect()) == sorted([(1, 11), (2, 25), (3, 30), (4, 40)])
