@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions import (clean_category, ordinal_position, outcome_binary,
@@ -288,3 +288,23 @@ def engagement_timeline(student_info: DataFrame, student_vle: DataFrame,
         "date_unregistration",
         (F.col("date_unregistration") - F.col("last_active_day")).cast("int")
         .alias("days_silent_before_unregistration"))
+
+
+def weekly_engagement(student_vle: DataFrame) -> DataFrame:
+    """Per enrolment and active week: that week's activity and running totals.
+
+    Early-warning features: a model trained on rows up to week w sees only what
+    was known by then. Clicks are first reduced to one row per enrolment and
+    week (map-side), so the running window covers a few dozen rows per
+    enrolment however heavy its click log is.
+    """
+    week = F.floor(F.col("date_interaction") / 7).cast("int").alias("week")
+    weekly = student_vle.groupBy(*K, week).agg(
+        F.sum("sum_click").cast("bigint").alias("week_clicks"),
+        F.count(F.lit(1)).alias("week_records"),
+        F.countDistinct("date_interaction").alias("week_active_days"))
+    upto = Window.partitionBy(*K).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select(
+        *K, "week", "week_clicks", "week_records", "week_active_days",
+        F.sum("week_clicks").over(upto).cast("bigint").alias("clicks_to_date"),
+        F.sum("week_active_days").over(upto).cast("bigint").alias("active_days_to_date"))

@@ -116,3 +116,8 @@ def build_analytic_table(spark: SparkSession, base: str, output: str | None = No
     bundle.table.write.mode("overwrite").parquet(f"{output}/analytic_table")
     bundle.null_audit.write.mode("overwrite").parquet(f"{output}/null_audit")
     return spark.read.parquet(f"{output}/analytic_table")
+
+
+def weekly_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly activity per enrolment with running totals up to each week."""
+    return en.weekly_engagement(read_table(spark, base, "student_vle"))
