@@ -145,3 +145,19 @@ def test_train_quotas_are_exact_and_proportional(counts):
         exact = (n - n_test) * k / n
         assert math.floor(exact) <= quotas[c] <= math.floor(exact) + 1
         assert 0 <= quotas[c] <= k
+
+
+def test_linear_regression_rank_deficient_is_min_norm(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(100, 2))
+    design = np.hstack([x, x[:, :1], np.zeros((100, 1))])  # a repeated and a constant column
+    y = 1 + x @ np.array([2.0, -1.0]) + rng.normal(scale=0.1, size=100)
+    df = spark.createDataFrame([([float(v) for v in design[i]], float(y[i])) for i in range(100)],
+                               "x array<double>, label double") \
+        .withColumn("features", array_to_vector("x"))
+    model = md.make_regressor("linear_regression", md.ModelSettings()).fit(df)
+    centred = design - design.mean(axis=0)
+    w = np.linalg.pinv(centred) @ (y - y.mean())
+    assert np.allclose(model.coefficients.toArray(), w, atol=1e-6)
+    pred = np.array([r.prediction for r in model.transform(df).collect()])
+    assert np.allclose(pred, centred @ w + y.mean(), rtol=1e-6, atol=1e-6)
