@@ -96,9 +96,13 @@ def task_report(task: mo.TaskResult) -> DataFrame:
     return rp.metrics_long(extra, CLASSIFICATION_METRICS + names, task.tarea)
 
 
+def _r4(v):
+    """A statistic at four places for the summary; missing stays missing."""
+    return None if v is None else round(float(v), 4)
+
+
 def _summary(table, null_audit, tasks, clusters, eda_tables) -> dict:
     describe, moments, counts = eda_tables
-    r4 = lambda v: None if v is None else round(float(v), 4)
     results = {}
     for t in tasks:
         rows = t.metrics.collect()
@@ -118,10 +122,10 @@ def _summary(table, null_audit, tasks, clusters, eda_tables) -> dict:
             "n_filas": table.count(),
             "distribucion_final_result": {r["value"]: r["n"] for r in counts.collect()},
             "missing_imputados": {r["feature"]: r["n_null"] for r in null_audit.collect()},
-            "describe": {r["column_name"]: {label: r4(r[k]) for k, label in DESCRIBE_KEYS}
+            "describe": {r["column_name"]: {label: _r4(r[k]) for k, label in DESCRIBE_KEYS}
                          for r in describe.collect()},
-            "kurtosis": {r["column_name"]: r4(r["kurtosis"]) for r in moments.collect()},
-            "skew": {r["column_name"]: r4(r["skew"]) for r in moments.collect()},
+            "kurtosis": {r["column_name"]: _r4(r["kurtosis"]) for r in moments.collect()},
+            "skew": {r["column_name"]: _r4(r["skew"]) for r in moments.collect()},
         },
         "resultados": results,
     }
