@@ -152,3 +152,21 @@ def test_unreadable_table_is_reported(spark, sf001, scratch_dir):
     sample = v.table_sample(spark, tables).collect()
     assert sum(1 for r in sample if r.table_name == "assessments" and r.error is None) == 2
     assert [r.row_json for r in sample if r.table_name == "vle"] == [None]
+
+
+def test_validate_command_fails_on_broken_sources(sf001, scratch_dir):
+    import os
+    import shutil
+    import subprocess
+    import sys
+
+    for name in ["courses", "student_info"]:
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    broken = subprocess.run([sys.executable, "-m", "coursepulse", "validate", scratch_dir],
+                            env=env, capture_output=True, timeout=600)
+    assert broken.returncode == 1
+    whole = subprocess.run([sys.executable, "-m", "coursepulse", "validate", sf001],
+                           env=env, capture_output=True, timeout=600)
+    assert whole.returncode == 0
