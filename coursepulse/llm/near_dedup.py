@@ -9,9 +9,8 @@ documents costs n comparisons.
 That finds all links but those between two documents of a bucket when one of them is no
 match for the lowest, p. Two such documents x and y can only be similar if they share
 shingles in which they differ from p: in p's own shingles alone they are no closer than
-y is to p. So the differences serve as keys of new, smaller buckets. With J >= t, x and
-y differ in at most (1 - t) / t of the smaller set, and it is enough to look at that
-many of each difference's lowest hashes plus one. This goes on until no bucket has two
+y is to p. So the differences serve as keys of new, smaller buckets, and each document
+needs only its rarest ones (see ``_keys_needed``). This goes on until no bucket has two
 documents that aren't connected yet.
 """
 
@@ -20,14 +19,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.components import connected_components
 from coursepulse.llm.storage import stored
 
 BANDS, ROWS = 32, 4
-SMALL_BUCKET = 16
+SMALL_BUCKET = 64
 # How far a signature's agreement may lie below the threshold: over six standard errors of 128 minima.
 SIGNATURE_SLACK = 0.25
 
@@ -102,7 +101,7 @@ def _full_sets(width: int):
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Add ``linked`` to pairs (hub, id, again), and ``differs``, the hashes that can lead to other partners."""
+    """Add ``linked`` to pairs (hub, id, again), and ``differs``, the shingles that one of the two has alone."""
     sides = [sets.select(F.col("id").alias(name), F.col("shingles").alias(f"s{i}"), F.col("signature").alias(f"m{i}"))
              for i, name in enumerate(["hub", "id"])]
     both = pairs.join(sides[0], "hub").join(sides[1], "id")
@@ -110,18 +109,39 @@ def _compare(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     shared = F.size(F.array_intersect("s0", "s1"))
     exact = F.lit(100) * shared >= F.lit(threshold) * (F.size("s0") + F.size("s1") - shared)
     likely = agree >= F.lit(BANDS * ROWS * (threshold / 100 - SIGNATURE_SLACK))
-    reach = F.floor(F.size("s1") * F.lit((100 - threshold) / threshold)).cast("int") + 1
-    differs = F.slice(F.sort_array(F.concat(F.array_except("s0", "s1"), F.array_except("s1", "s0"))), F.lit(1), reach)
-    return both.select("hub", "id", "again", F.when(likely, exact).otherwise(False).alias("linked"), differs.alias("differs"))
+    differs = F.concat(F.array_except("s0", "s1"), F.array_except("s1", "s0"))
+    return both.select("hub", "id", "again", F.when(likely, exact).otherwise(False).alias("linked"),
+                       F.size("s1").alias("n_shingles"), differs.alias("differs"))
 
 
-def _next_pairs(spark: SparkSession, compared: DataFrame, parts: DataFrame, done: DataFrame) -> DataFrame | None:
+def _keys_needed(threshold: int):
+    """How many of a document's differences from the hub, rarest first, meet those of every partner.
+
+    Let x and y be similar, y apart from hub p, and dx, dy their differences from p. Two
+    similar sets differ in at most (1 - t) / t of either's size, so dx and dy share all
+    but so many of dy. As y is not similar to p, they also share (1 - r) / 2 of dx, with
+    r = (1 - t) / (1 + t). If two sets share k elements, then all but k - 1 of either's,
+    taken in the same order, have one in common.
+    """
+    t, n = threshold / 100, F.size("differs")
+    close = F.floor(F.col("n_shingles") * F.lit((1 - t) / t) + F.lit(1e-9)) + 1
+    shared = F.ceil(n * F.lit((1 - (1 - t) / (1 + t)) / 2) - F.lit(1e-9))
+    return F.when(F.col("apart"), close).otherwise(F.least(close, n - shared + 1))
+
+
+def _next_pairs(spark: SparkSession, compared: DataFrame, parts: DataFrame, done: DataFrame,
+                threshold: int) -> DataFrame | None:
     """Pairs that may still be similar though no chain of links connects them; None if all are ``done``."""
     of = lambda name, to: parts.select(F.col("id").alias(name), F.col("component").alias(to))
     known = (compared.join(of("id", "part"), "id", "left").join(of("hub", "hub_part"), "hub", "left")
              .withColumn("part", F.coalesce("part", "id")).withColumn("apart", F.col("part") != F.coalesce("hub_part", "hub")))
     open_hubs = known.groupBy("hub").agg(F.max("apart").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("hub")
-    keyed = stored(spark, known.join(open_hubs, "hub").select("hub", F.explode("differs").alias("key"), "id", "part", "apart"), "differences")
+    keyed = stored(spark, known.join(open_hubs, "hub").select(
+        "hub", "id", "part", "apart", "n_shingles", F.size("differs").alias("differing"), _keys_needed(threshold).alias("needed"), F.explode("differs").alias("key")), "differences")
+    rare = Window.partitionBy("hub", "id").orderBy("holders", "key")
+    keyed = (keyed.join(keyed.groupBy("hub", "key").agg(F.count("*").alias("holders")), ["hub", "key"])
+             .withColumn("place", F.row_number().over(rare)).where("place <= needed and holders > 1"))
+    keyed = stored(spark, keyed.drop("needed", "holders", "place"), "keys")
     buckets = (keyed.groupBy("hub", "key")
                .agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
                     F.min(F.when(F.col("apart"), F.struct("id", "part"))).alias("next"))
@@ -129,11 +149,14 @@ def _next_pairs(spark: SparkSession, compared: DataFrame, parts: DataFrame, done
     within = keyed.join(buckets.select("hub", "key", "n", "next"), ["hub", "key"])
     large = (within.where((F.col("n") > SMALL_BUCKET) & (F.col("part") != F.col("next.part")))
              .select(F.col("next.id").alias("hub"), "id", F.lit(True).alias("again")))
-    small = within.where(F.col("n") <= SMALL_BUCKET).groupBy("hub", "key").agg(
-        F.collect_list(F.struct("id", "part", "apart")).alias("all"))
-    small = (small.select("all", F.explode("all").alias("x")).where("x.apart").select("x", F.explode("all").alias("y"))
-             .where("x.part <> y.part and (x.id < y.id or not y.apart)")
-             .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id"), F.lit(False).alias("again")))
+    small = within.where(F.col("n") <= SMALL_BUCKET)
+    x, y = small.alias("x"), small.alias("y")
+    # Similar sets differ in at most r of their sizes' sum, and so do their numbers of differences from the hub.
+    near = F.abs(F.col("x.differing") - F.col("y.differing")) <= F.lit((100 - threshold) / (100 + threshold) + 1e-9) * (
+        F.col("x.n_shingles") + F.col("y.n_shingles"))
+    small = (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.key") == F.col("y.key")) & near & F.expr(
+        "x.apart and x.part <> y.part and (x.id < y.id or not y.apart)"))
+        .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id"), F.lit(False).alias("again")))
     pairs = stored(spark, large.unionByName(small).groupBy("hub", "id").agg(F.max("again").alias("again")), "pairs")
     return None if _ordered(pairs).join(done, ["low", "high"], "left_anti").isEmpty() else pairs
 
@@ -174,7 +197,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
         links = links.unionByName(compared.where("linked").select(F.col("id").alias("u"), F.col("hub").alias("v")))
         parts = stored(spark, connected_components(spark, links), "components")
         links = parts.select(F.col("id").alias("u"), F.col("component").alias("v"))
-        pairs = _next_pairs(spark, compared.where("again"), parts, done)
+        pairs = _next_pairs(spark, compared.where("again"), parts, done, threshold)
     out = sketches.select("id", "n").join(parts, "id", "left")
     component = F.coalesce("component", "id")
     return out.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.bpe import tokenize
+from coursepulse.llm.fingerprint import Fingerprint, edit_with_next, with_next
+from coursepulse.llm.license_scan import scan_licenses
 from coursepulse.llm.line_dedup import drop_shared_lines
 from coursepulse.llm.mixing import mix_sources
 from coursepulse.llm.near_dedup import near_duplicates
+from coursepulse.llm.quality_rules import clean_lines
+from coursepulse.llm.secret_scan import scan_secrets, span_list
 from coursepulse.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,3 +78,50 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as BPE tokens and back."""
     docs = tokenize(spark, table(spark, sf_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_tokens", digest(F.col("ids")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents stay after line-first cleaning, and the measures behind it."""
+    docs = clean_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars")
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of secrets in every document."""
+    docs = scan_secrets(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    of = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return docs.select("doc_id", of(0).alias("n_assign"), of(1).alias("n_access"), of(2).alias("n_hex"),
+                       digest(span_list(F.col("known"))).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License statements in every document."""
+    return scan_licenses(table(spark, sf_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+
+
+FINGERPRINTS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                "near_edited double, near_next double")
+
+
+def _compare_fingerprints(rows):
+    kept = []
+    for doc_id, text, following in rows:
+        edited = edit_with_next(text, following)
+        own, other, after = map(Fingerprint.of, (text, edited, following))
+        kept.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), str(own), str(other), own.likeness(other), own.likeness(after)))
+        if len(kept) == 1000:
+            yield _fingerprint_batch(kept)
+            kept = []
+    yield _fingerprint_batch(kept)
+
+
+def _fingerprint_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = [part.split()[0] for part in FINGERPRINTS.split(",")]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+
+
+def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return with_next(spark, docs, "doc_id", _compare_fingerprints, FINGERPRINTS)
