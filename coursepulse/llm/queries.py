@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.bpe import tokenize
 from coursepulse.llm.fingerprint import Fingerprint, edit_with_next, with_next
+from coursepulse.llm.html_wrapper import extract_text
 from coursepulse.llm.license_scan import scan_licenses
 from coursepulse.llm.line_dedup import drop_shared_lines
 from coursepulse.llm.mixing import mix_sources
@@ -125,3 +126,9 @@ def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     return with_next(spark, docs, "doc_id", _compare_fingerprints, FINGERPRINTS)
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = extract_text(spark, table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
