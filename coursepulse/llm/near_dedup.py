@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.components import connected_components
@@ -138,25 +138,31 @@ def _next_pairs(spark: SparkSession, compared: DataFrame, parts: DataFrame, done
     open_hubs = known.groupBy("hub").agg(F.max("apart").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("hub")
     keyed = stored(spark, known.join(open_hubs, "hub").select(
         "hub", "id", "part", "apart", "n_shingles", F.size("differs").alias("differing"), _keys_needed(threshold).alias("needed"), F.explode("differs").alias("key")), "differences")
-    rare = Window.partitionBy("hub", "id").orderBy("holders", "key")
-    keyed = (keyed.join(keyed.groupBy("hub", "key").agg(F.count("*").alias("holders")), ["hub", "key"])
-             .withColumn("place", F.row_number().over(rare)).where("place <= needed and holders > 1"))
+    own = Window.partitionBy("hub", "id")
+    # Differences that no other document of the group has come first of all and lead nowhere.
+    keyed = (keyed.join(keyed.groupBy("hub", "key").agg(F.count("*").alias("holders")).where("holders > 1"), ["hub", "key"])
+             .withColumn("alone", F.col("differing") - F.count("*").over(own))
+             .withColumn("place", F.row_number().over(own.orderBy("holders", "key"))).where("alone + place <= needed"))
     keyed = stored(spark, keyed.drop("needed", "holders", "place"), "keys")
+    member = F.struct("id", "part", "n_shingles", "differing", "alone")
     buckets = (keyed.groupBy("hub", "key")
                .agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
-                    F.min(F.when(F.col("apart"), F.struct("id", "part"))).alias("next"))
+                    F.min(F.when(F.col("apart"), member)).alias("next"))
                .where("next is not null and low < high"))
     within = keyed.join(buckets.select("hub", "key", "n", "next"), ["hub", "key"])
+
+    def may_match(x: str, y: str) -> Column:
+        """Similar sets differ in at most r of their sizes' sum; at least in so many shingles do these two."""
+        at_least = F.greatest(F.abs(F.col(f"{x}differing") - F.col(f"{y}differing")), F.col(f"{x}alone") + F.col(f"{y}alone"))
+        ratio = F.lit((100 - threshold) / (100 + threshold) + 1e-9)
+        return at_least <= ratio * (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles"))
+
     large = (within.where((F.col("n") > SMALL_BUCKET) & (F.col("part") != F.col("next.part")))
              .select(F.col("next.id").alias("hub"), "id", F.lit(True).alias("again")))
     small = within.where(F.col("n") <= SMALL_BUCKET)
-    x, y = small.alias("x"), small.alias("y")
-    # Similar sets differ in at most r of their sizes' sum, and so do their numbers of differences from the hub.
-    near = F.abs(F.col("x.differing") - F.col("y.differing")) <= F.lit((100 - threshold) / (100 + threshold) + 1e-9) * (
-        F.col("x.n_shingles") + F.col("y.n_shingles"))
-    small = (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.key") == F.col("y.key")) & near & F.expr(
-        "x.apart and x.part <> y.part and (x.id < y.id or not y.apart)"))
-        .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id"), F.lit(False).alias("again")))
+    small = (small.alias("x").join(small.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.key") == F.col("y.key"))
+                                   & may_match("x.", "y.") & F.expr("x.apart and x.part <> y.part and (x.id < y.id or not y.apart)"))
+             .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id"), F.lit(False).alias("again")))
     pairs = stored(spark, large.unionByName(small).groupBy("hub", "id").agg(F.max("again").alias("again")), "pairs")
     return None if _ordered(pairs).join(done, ["low", "high"], "left_anti").isEmpty() else pairs
 
