@@ -4,7 +4,7 @@ Each paragraph is hashed to a wide vector and a document's fingerprint is their
 lane by lane, modulo a power of two. So the order of paragraphs doesn't matter, and a
 paragraph is added or removed by adding or subtracting its vector. The first four lanes
 (64 bits) are hashes of the whole paragraph and tell texts apart. The other lanes
-(16 bits) sum the signs of its word pairs, each in one lane, and tell how alike two
+(16 bits) sum the signs of its different word pairs, each in one lane, and tell how alike two
 documents are.
 """
 
@@ -38,7 +38,7 @@ class Fingerprint:
             words = np.array([xxhash.xxh3_64_intdigest(w) for w in paragraph.split()], np.uint64)
             if len(words) > 1:
                 words = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[1:]
-            at.append(words)
+            at.append(np.unique(words))
         mixed = np.concatenate(at) * np.uint64(0xD6E8FEB86659FD93)
         slots = np.bincount((mixed >> np.uint64(56)).astype(np.int64), minlength=2 * LANES)
         return cls(exact, (slots[:LANES] - slots[LANES:]).astype(np.int16))
