@@ -15,39 +15,16 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsR
                                        RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.operators.least_squares import LeastSquares
+
 DEFAULT_SEED = 42
 # Depth cap for the forests; the trees are otherwise grown until pure.
 FOREST_MAX_DEPTH = 12
 
-def _memory_mb(text: str) -> int:
-    """A Spark memory setting in MiB ("4g", "512m"; a bare number is MiB)."""
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text))
-
-
-def forest_execution() -> dict:
-    """How forests are grown, not what they learn.
-
-    Node statistics for more nodes per pass over the data (fewer passes for 200
-    deep trees), sized to a quarter of the memory of the JVM that runs the tasks
-    and kept between Spark's default of 256 MB and 1 GB; node ids are cached
-    with the rows instead of shipping the trees to every task on each pass.
-    """
-    spark = SparkSession.getActiveSession()
-    conf = spark.sparkContext.getConf() if spark is not None else None
-    key = "spark.driver.memory" if conf is not None and \
-        spark.sparkContext.master.startswith("local") else "spark.executor.memory"
-    heap_mb = _memory_mb(conf.get(key, "1g")) if conf is not None else 1024
-    return {"maxMemoryInMB": int(min(1024, max(256, heap_mb // 4))), "cacheNodeIds": True,
-            "checkpointInterval": 10}
-
 CLASSIFIER_ORDER = ["logistic_regression", "random_forest", "gradient_boosting"]
 REGRESSOR_ORDER = ["linear_regression", "random_forest", "gradient_boosting"]
 
@@ -57,6 +34,9 @@ class ModelSettings:
     seed: int = DEFAULT_SEED
     forest_trees: int = 200
     forest_depth: int = FOREST_MAX_DEPTH
+    # Nodes are grown in groups that fit this much memory, and features are drawn in that
+    # order. So it is part of what a seed means and never follows the machine's memory.
+    forest_memory_mb: int = 256
     boosting_stages: int = 100
     logistic_max_iter: int = 1000
 
@@ -73,7 +53,8 @@ def make_classifier(name: str, n_train: int, n_classes: int, settings: ModelSett
         return RandomForestClassifier(
             numTrees=settings.forest_trees, featureSubsetStrategy="sqrt", impurity="gini",
             maxDepth=settings.forest_depth, maxBins=64, bootstrap=True,
-            seed=settings.seed, **forest_execution(), **common)
+            seed=settings.seed, maxMemoryInMB=settings.forest_memory_mb, cacheNodeIds=True,
+            checkpointInterval=10, **common)
     if name == "gradient_boosting":
         gbt = GBTClassifier(maxIter=settings.boosting_stages, maxDepth=3, stepSize=0.1,
                             lossType="logistic", seed=settings.seed, maxBins=64, **common)
@@ -88,13 +69,13 @@ def make_regressor(name: str, settings: ModelSettings, label: str = "label",
                    features: str = "features"):
     common = {"labelCol": label, "featuresCol": features}
     if name == "linear_regression":
-        return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                                standardization=False, solver="auto", **common)
+        return LeastSquares(label, features)
     if name == "random_forest":
         return RandomForestRegressor(
             numTrees=settings.forest_trees, featureSubsetStrategy="all", impurity="variance",
             maxDepth=settings.forest_depth, maxBins=64, bootstrap=True,
-            seed=settings.seed, **forest_execution(), **common)
+            seed=settings.seed, maxMemoryInMB=settings.forest_memory_mb, cacheNodeIds=True,
+            checkpointInterval=10, **common)
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=settings.boosting_stages, maxDepth=3, stepSize=0.1,
                             lossType="squared", seed=settings.seed, maxBins=64, **common)
@@ -130,7 +111,7 @@ def importances(model, names: list[str]) -> list[tuple[str, float]]:
     """
     if hasattr(model, "featureImportances"):
         vals = model.featureImportances.toArray()
-    elif hasattr(model, "coefficientMatrix") and model.numClasses > 2:
+    elif hasattr(model, "coefficientMatrix"):
         vals = abs(model.coefficientMatrix.toArray()).mean(axis=0)
     elif hasattr(model, "coefficients"):
         vals = abs(model.coefficients.toArray())

@@ -26,16 +26,22 @@ from coursepulse.plans.enrolment import research_table as research_rows
 from coursepulse.schemas import (BINARY_CLASS_NAMES, CATEGORICAL_FEATURES, K,
                                  NUMERIC_FEATURES, OUTCOME_ORDER, RESEARCH_CATEGORICAL,
                                  RESEARCH_NUMERIC_FEATURES, RESEARCH_PREFIX)
-from coursepulse.session import ensure_checkpoint_dir
+from coursepulse.session import ensure_checkpoint_dir, scratch_path
+from coursepulse.sources.sinks import write_predictions
 
 ENROLMENT_SPEC = fe.FeatureSpec(tuple(NUMERIC_FEATURES), tuple(CATEGORICAL_FEATURES))
 RESEARCH_SPEC = fe.FeatureSpec(tuple(RESEARCH_NUMERIC_FEATURES), (RESEARCH_CATEGORICAL,),
                                ((RESEARCH_CATEGORICAL, RESEARCH_PREFIX),))
 
+# The classes of each label, whether or not all of them occur in the rows at hand.
+CLASS_NAMES = {"target_bin": BINARY_CLASS_NAMES, "target_ord": OUTCOME_ORDER, "y": BINARY_CLASS_NAMES}
+
 TASK_BINARY = "clasificacion_binario"
 TASK_ORDINAL = "clasificacion_ordinal"
 TASK_REGRESSION = "regresion_score"
 TASK_RESEARCH = "research"
+TASK_FOLDERS = {TASK_BINARY: "binario", TASK_ORDINAL: "ordinal", TASK_REGRESSION: "regresion",
+                TASK_RESEARCH: "research"}
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def fit_and_score(rows: DataFrame, label: str, tarea: str, plan: fe.SplitPlan, m
     rows = _training_copy(rows.withColumn("label", F.col(label).cast("double")))
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
-    n_classes = int(rows.agg(F.max(label)).first()[0]) + 1
+    n_classes = len(CLASS_NAMES[label])
     binary = n_classes <= 2
     key = list(key)
     preds, fitted, imps = [], {}, {}
@@ -138,7 +144,7 @@ def fit_and_score(rows: DataFrame, label: str, tarea: str, plan: fe.SplitPlan, m
         out = out.join(auc, by, "left").join(conf, by).join(errs, by)
     else:
         out = out.withColumn("roc_auc", F.lit(None).cast("double"))
-    names = dict(enumerate(BINARY_CLASS_NAMES if binary else OUTCOME_ORDER))
+    names = dict(enumerate(CLASS_NAMES[label]))
     confusion = mx.confusion_matrix(predictions, "y_test", "y_pred", by, names)
     out = out.select("modelo", F.lit(plan.n - plan.n_test).cast("bigint").alias("n_train"),
                      F.lit(plan.n_test).cast("bigint").alias("n_test"),
@@ -213,11 +219,25 @@ def research_task(spark, base, settings=md.ModelSettings()) -> TaskResult:
     # build the vectors of the split rows.
     split, plan = fe.seeded_split_multiset(raw, "y", settings.seed)
     vec = fitted.vectors(split, [*raw.columns, "side"])
-    return fit_and_score(vec, "y", TASK_RESEARCH, plan, m, settings)
+    return fit_and_score(vec, "y", TASK_RESEARCH, plan, m, settings, key=["guid_student_id"])
 
 
 # --- jobs registered as queries ---------------------------------------------------------
 
+def store_task(spark: SparkSession, task: TaskResult, out: str | None = None) -> TaskResult:
+    """Write a task's test predictions, confusion matrices and best model's importances.
+
+    They go below ``out``, by default a fresh folder in the shared checkpoint area.
+    """
+    out, folder = out or scratch_path(spark, "task"), TASK_FOLDERS[task.tarea]
+    write_predictions(spark, {folder: task.predictions}, f"{out}/predictions", {folder: [*K, "guid_student_id"]})
+    if task.confusion is not None:
+        task.confusion.write.mode("overwrite").parquet(f"{out}/{folder}/confusion")
+    best = task.metrics.where("is_best").select("modelo")
+    task.importances.join(best, "modelo").write.mode("overwrite").parquet(f"{out}/{folder}/importances")
+    return task
+
+
 BINARY_COLUMNS = ["modelo", "n_train", "n_test", "precision_macro", "recall_macro", "f1_macro",
                   "accuracy", "roc_auc", "tp", "fp", "tn", "fn", "f1_manual", "mse", "r2",
                   "is_best"]
@@ -228,22 +248,22 @@ REGRESSION_COLUMNS = ["modelo", "n_train", "n_test", "mse", "rmse", "r2", "is_be
 
 def binary_outcome_models(spark: SparkSession, base: str) -> DataFrame:
     """Pass prediction: three classifiers on a stratified 25% test split."""
-    return binary_task(spark, base).metrics.select(*BINARY_COLUMNS)
+    return store_task(spark, binary_task(spark, base)).metrics.select(*BINARY_COLUMNS)
 
 
 def ordinal_outcome_models(spark: SparkSession, base: str) -> DataFrame:
     """Four-level outcome: three multiclass models, macro metrics."""
-    return ordinal_task(spark, base).metrics.select(*ORDINAL_COLUMNS)
+    return store_task(spark, ordinal_task(spark, base)).metrics.select(*ORDINAL_COLUMNS)
 
 
 def score_regression_models(spark: SparkSession, base: str) -> DataFrame:
     """Mean-score regression on a 25% holdout of scored enrolments."""
-    return regression_task(spark, base).metrics.select(*REGRESSION_COLUMNS)
+    return store_task(spark, regression_task(spark, base)).metrics.select(*REGRESSION_COLUMNS)
 
 
 def research_experiment(spark: SparkSession, base: str) -> DataFrame:
     """Finished-assessment prediction on the research workbook rows."""
-    return research_task(spark, base).metrics.select(*BINARY_COLUMNS)
+    return store_task(spark, research_task(spark, base)).metrics.select(*BINARY_COLUMNS)
 
 
 def _single_model(spark, base, label, name, settings=md.ModelSettings(), models=None):
@@ -376,8 +396,12 @@ def cluster_sweep_result(spark: SparkSession, base: str, ks=(2, 3, 4), restarts:
     return table, assignments
 
 
-def cluster_sweep(spark: SparkSession, base: str) -> DataFrame:
-    return cluster_sweep_result(spark, base)[0]
+def cluster_sweep(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Inertia and silhouette for each k; every row's cluster is written below ``out`` by k."""
+    table, assignments = cluster_sweep_result(spark, base)
+    kept = reduce(DataFrame.unionByName, [a.select(F.lit(k).alias("k"), *K, "cluster") for k, a in assignments.items()])
+    kept.write.mode("overwrite").partitionBy("k").parquet(f"{out or scratch_path(spark, 'clusters')}/assignments")
+    return table
 
 
 # --- features and splits as tables ----------------------------------------------------------

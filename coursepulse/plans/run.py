@@ -150,11 +150,10 @@ def full_run_output(spark: SparkSession, base: str, out_root: str | None = None,
     report = rp.union_all([task_report(t) for t in tasks] +
                           [rp.metrics_long(sweep, ["silhouette"], "kmeans")])
     report = sinks.write_metrics_report(report, f"{out}/reporte_metricas_general")
-    folders = {mo.TASK_BINARY: "binario", mo.TASK_ORDINAL: "ordinal",
-               mo.TASK_REGRESSION: "regresion", mo.TASK_RESEARCH: "research"}
+    folders = mo.TASK_FOLDERS
     preds = sinks.write_predictions(
         spark, {folders[t.tarea]: t.predictions for t in tasks}, f"{out}/predictions",
-        {folders[t.tarea]: ["id_student", "code_module", "code_presentation"] for t in tasks})
+        {folders[t.tarea]: [*mo.K, "guid_student_id"] for t in tasks})
     eda_tables = (stats.describe(table, PROFILED_COLUMNS),
                   stats.skew_kurtosis(table, PROFILED_COLUMNS),
                   stats.value_counts(table, "final_result"))
@@ -177,12 +176,11 @@ def write_predictions(spark: SparkSession, base: str) -> DataFrame:
              mo.ordinal_task(spark, base, settings, table),
              mo.regression_task(spark, base, settings, table),
              mo.research_task(spark, base, settings)]
-    folders = {mo.TASK_BINARY: "binario", mo.TASK_ORDINAL: "ordinal",
-               mo.TASK_REGRESSION: "regresion", mo.TASK_RESEARCH: "research"}
+    folders = mo.TASK_FOLDERS
     return sinks.write_predictions(
         spark, {folders[t.tarea]: t.predictions for t in tasks},
         scratch_path(spark, "predictions"),
-        {folders[t.tarea]: ["id_student", "code_module", "code_presentation"] for t in tasks})
+        {folders[t.tarea]: [*mo.K, "guid_student_id"] for t in tasks})
 
 
 def write_summary_json(spark: SparkSession, base: str) -> DataFrame:

@@ -68,3 +68,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, which may be any that Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def has_path(spark: SparkSession, path: str) -> bool:
+    where, store = _hadoop_path(spark, path)
+    return store.exists(where)
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    where, store = _hadoop_path(spark, path)
+    store.delete(where, True)

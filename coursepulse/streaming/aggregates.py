@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.schemas import ASSESSMENTS, K, STUDENT_ASSESSMENT, STUDENT_VLE, VLE_CLICKSTREAM
+from coursepulse.session import delete_path, has_path
 from coursepulse.sources.tables import read_table
 
 
@@ -58,22 +59,17 @@ class KeyedMergeSink:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
 
-    def _read(self, spark: SparkSession, where: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(where)
-        except Exception:  # nothing stored there yet
-            return None
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged_path = f"{self.path}/staging/batch={batch_id}"
-        staged = self._read(spark, staged_path)
-        if staged is None:
+        if not has_path(spark, f"{staged_path}/_SUCCESS"):  # a write that broke off has none
             updates = batch.withColumn("bucket", self._bucket())
             touched = [r[0] for r in updates.select("bucket").distinct().collect()]
             if not touched:
                 return
-            current = self._read(spark, f"{self.path}/table")
+            table = f"{self.path}/table"
+            # Only a missing table counts as empty; if reading it fails, so does the batch.
+            current = spark.read.schema(updates.schema).parquet(table) if has_path(spark, table) else None
             merged = updates
             if current is not None:
                 changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
@@ -81,9 +77,9 @@ class KeyedMergeSink:
                 kept = current.where(F.col("bucket").isin(*touched)).join(changed, same, "left_anti")
                 merged = kept.unionByName(updates)
             merged.write.mode("overwrite").parquet(staged_path)
-            staged = spark.read.parquet(staged_path)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        spark.read.parquet(staged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(f"{self.path}/table")
+        delete_path(spark, staged_path)  # staged by this sink; a replay stages it again
 
     def latest(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.path}/table").drop("bucket")

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from coursepulse.operators import features as fe
@@ -161,3 +162,28 @@ def test_linear_regression_rank_deficient_is_min_norm(spark):
     assert np.allclose(model.coefficients.toArray(), w, atol=1e-6)
     pred = np.array([r.prediction for r in model.transform(df).collect()])
     assert np.allclose(pred, centred @ w + y.mean(), rtol=1e-6, atol=1e-6)
+
+
+def test_linear_regression_ignores_constant_columns(spark):
+    rng = np.random.default_rng(8)
+    x = np.column_stack([np.full(60, -0.1387), rng.normal(size=60), np.zeros(60), np.full(60, 0.5), rng.normal(size=60)])
+    y = 3 + 2 * x[:, 1] - x[:, 4] + rng.normal(size=60)
+    df = spark.createDataFrame([(float(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", "features"])
+    model = md.make_regressor("linear_regression", md.ModelSettings()).fit(df)
+    expect = np.linalg.lstsq(np.column_stack([x[:, [1, 4]], np.ones(60)]), y, rcond=None)[0]
+    assert np.allclose(model.coefficients.toArray(), [0, expect[0], 0, 0, expect[1]], atol=1e-9)
+    unseen = spark.createDataFrame([(Vectors.dense([40.0, 1.0, 7.0, 9.0, 2.0]),)], ["features"])
+    assert abs(md.predict_values(model, unseen).first()["y_pred"] - expect @ [1, 2, 1]) < 1e-9
+
+
+def test_ordinal_task_with_two_outcomes_keeps_its_columns(spark, sf001, tmp_path):
+    from coursepulse.plans import modeling as mo
+    table = mo.analytic_table(spark, sf001).where("target_ord < 2")
+    task = mo.store_task(spark, mo.classify(mo.matrix_of(table), "target_ord", mo.TASK_ORDINAL, mo.K,
+                                            models=["logistic_regression"]), str(tmp_path))
+    row = task.metrics.first()
+    assert row["roc_auc"] is None and "tp" not in task.metrics.columns
+    lines = spark.read.option("header", "true").csv(f"{tmp_path}/predictions/ordinal/csv")
+    assert lines.count() == row["n_test"] == spark.read.parquet(f"{tmp_path}/predictions/ordinal/keyed").count()
+    assert spark.read.parquet(f"{tmp_path}/ordinal/confusion").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/ordinal/importances").select("modelo").distinct().count() == 1
