@@ -32,7 +32,7 @@ STOP = " "  # stands for END where words are matched; no byte letter is a space
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # White space by Unicode; str.split() also cuts at the four separators \x1c-\x1f.
 WHITE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CACHED_WORDS, CACHED_PAIRS = 200_000, 500_000
+CACHED_WORDS, CACHED_PAIRS = 200_000, 200_000
 
 
 def byte_letters() -> list[str]:
