@@ -7,11 +7,10 @@ its lowest document only, first by signature, then on the full sets, so a bucket
 documents costs n comparisons.
 
 That finds all links but those between two documents of a bucket when one of them is no
-match for the lowest, p. Two such documents x and y can only be similar if they share
-shingles in which they differ from p: in p's own shingles alone they are no closer than
-y is to p. So the differences serve as keys of new, smaller buckets, and each document
-needs only its rarest ones (see ``_keys_needed``). This goes on until no bucket has two
-documents that aren't connected yet.
+match for the lowest. So documents whose bucket still falls into several components are
+searched once more, for links between components only. Their shingles are put in one order,
+rarest first; two similar sets then have a shingle in common near the start of both, which
+keeps texts that merely share a long passage from meeting (see ``_pairs_between``).
 """
 
 from __future__ import annotations
@@ -19,14 +18,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.components import connected_components
 from coursepulse.llm.storage import stored
 
 BANDS, ROWS = 32, 4
-SMALL_BUCKET = 64
 # How far a signature's agreement may lie below the threshold: over six standard errors of 128 minima.
 SIGNATURE_SLACK = 0.25
 
@@ -100,75 +98,47 @@ def _full_sets(width: int):
     return run
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Add ``linked`` to pairs (hub, id, again), and ``differs``, the shingles that one of the two has alone."""
+def _links(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (u, v) that are similar: by signature first, then on the full sets."""
     sides = [sets.select(F.col("id").alias(name), F.col("shingles").alias(f"s{i}"), F.col("signature").alias(f"m{i}"))
-             for i, name in enumerate(["hub", "id"])]
-    both = pairs.join(sides[0], "hub").join(sides[1], "id")
+             for i, name in enumerate(["v", "u"])]
+    both = pairs.join(sides[0], "v").join(sides[1], "u")
     agree = F.aggregate(F.zip_with("m0", "m1", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
     shared = F.size(F.array_intersect("s0", "s1"))
     exact = F.lit(100) * shared >= F.lit(threshold) * (F.size("s0") + F.size("s1") - shared)
     likely = agree >= F.lit(BANDS * ROWS * (threshold / 100 - SIGNATURE_SLACK))
-    differs = F.concat(F.array_except("s0", "s1"), F.array_except("s1", "s0"))
-    return both.select("hub", "id", "again", F.when(likely, exact).otherwise(False).alias("linked"),
-                       F.size("s1").alias("n_shingles"), differs.alias("differs"))
+    return both.where(F.when(likely, exact).otherwise(False)).select("u", "v")
 
 
-def _keys_needed(threshold: int):
-    """How many of a document's differences from the hub, rarest first, meet those of every partner.
+def _unsettled(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``id`` and ``part`` of the documents compared with a hub whose group has several components."""
+    part = F.coalesce("component", "id").alias("part")
+    members = pairs.select(F.col("v").alias("hub"), F.col("u").alias("id")).join(parts, "id", "left").select("hub", "id", part)
+    open_hubs = members.groupBy("hub").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return members.join(open_hubs, "hub", "left_semi").select("id", "part").distinct()
 
-    Let x and y be similar, y apart from hub p, and dx, dy their differences from p. Two
-    similar sets differ in at most (1 - t) / t of either's size, so dx and dy share all
-    but so many of dy. As y is not similar to p, they also share (1 - r) / 2 of dx, with
-    r = (1 - t) / (1 + t). If two sets share k elements, then all but k - 1 of either's,
-    taken in the same order, have one in common.
+
+def _pairs_between(spark: SparkSession, sets: DataFrame, documents: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (u, v) of ``documents`` (id, part) in different parts that may be similar; none that is gets lost.
+
+    Sets of m and n shingles are similar if they share at least t / (1 + t) * (m + n). All
+    sets are in one order: first the shingles that only one part has, which no pair can
+    share, then the others, rarest first. From the first shingle a pair shares, both
+    must have that many left. So a set's first n * (1 - t) / t + 1 shingles will do as keys.
     """
-    t, n = threshold / 100, F.size("differs")
-    close = F.floor(F.col("n_shingles") * F.lit((1 - t) / t) + F.lit(1e-9)) + 1
-    shared = F.ceil(n * F.lit((1 - (1 - t) / (1 + t)) / 2) - F.lit(1e-9))
-    return F.when(F.col("apart"), close).otherwise(F.least(close, n - shared + 1))
-
-
-def _next_pairs(spark: SparkSession, compared: DataFrame, parts: DataFrame, done: DataFrame,
-                threshold: int) -> DataFrame | None:
-    """Pairs that may still be similar though no chain of links connects them; None if all are ``done``."""
-    of = lambda name, to: parts.select(F.col("id").alias(name), F.col("component").alias(to))
-    known = (compared.join(of("id", "part"), "id", "left").join(of("hub", "hub_part"), "hub", "left")
-             .withColumn("part", F.coalesce("part", "id")).withColumn("apart", F.col("part") != F.coalesce("hub_part", "hub")))
-    open_hubs = known.groupBy("hub").agg(F.max("apart").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("hub")
-    keyed = stored(spark, known.join(open_hubs, "hub").select(
-        "hub", "id", "part", "apart", "n_shingles", F.size("differs").alias("differing"), _keys_needed(threshold).alias("needed"), F.explode("differs").alias("key")), "differences")
-    own = Window.partitionBy("hub", "id")
-    # Differences that no other document of the group has come first of all and lead nowhere.
-    keyed = (keyed.join(keyed.groupBy("hub", "key").agg(F.count("*").alias("holders")).where("holders > 1"), ["hub", "key"])
-             .withColumn("alone", F.col("differing") - F.count("*").over(own))
-             .withColumn("place", F.row_number().over(own.orderBy("holders", "key"))).where("alone + place <= needed"))
-    keyed = stored(spark, keyed.drop("needed", "holders", "place"), "keys")
-    member = F.struct("id", "part", "n_shingles", "differing", "alone")
-    buckets = (keyed.groupBy("hub", "key")
-               .agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
-                    F.min(F.when(F.col("apart"), member)).alias("next"))
-               .where("next is not null and low < high"))
-    within = keyed.join(buckets.select("hub", "key", "n", "next"), ["hub", "key"])
-
-    def may_match(x: str, y: str) -> Column:
-        """Similar sets differ in at most r of their sizes' sum; at least in so many shingles do these two."""
-        at_least = F.greatest(F.abs(F.col(f"{x}differing") - F.col(f"{y}differing")), F.col(f"{x}alone") + F.col(f"{y}alone"))
-        ratio = F.lit((100 - threshold) / (100 + threshold) + 1e-9)
-        return at_least <= ratio * (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles"))
-
-    large = (within.where((F.col("n") > SMALL_BUCKET) & (F.col("part") != F.col("next.part")))
-             .select(F.col("next.id").alias("hub"), "id", F.lit(True).alias("again")))
-    small = within.where(F.col("n") <= SMALL_BUCKET)
-    small = (small.alias("x").join(small.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.key") == F.col("y.key"))
-                                   & may_match("x.", "y.") & F.expr("x.apart and x.part <> y.part and (x.id < y.id or not y.apart)"))
-             .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id"), F.lit(False).alias("again")))
-    pairs = stored(spark, large.unionByName(small).groupBy("hub", "id").agg(F.max("again").alias("again")), "pairs")
-    return None if _ordered(pairs).join(done, ["low", "high"], "left_anti").isEmpty() else pairs
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("hub", "id").alias("low"), F.greatest("hub", "id").alias("high"))
+    shingles = sets.join(documents, "id").select("id", "row", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    common = (shingles.groupBy("key").agg(F.count("*").alias("holders"), F.min("part").alias("low"), F.max("part").alias("high"))
+              .where("low < high").select("key", "holders"))
+    own = Window.partitionBy("row")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "key")) + 1
+    keys = shingles.join(common, "key").withColumn("left", left).where(f"{threshold} * (n - left) <= {100 - threshold} * n")
+    keys = stored(spark, keys.select("key", "id", "part", "n", "left"), "keys")
+    # The smaller set of a pair needs fewer keys still.
+    smaller = keys.where(f"{100 + threshold} * left >= {2 * threshold} * n")
+    enough = f"{100 + threshold} * least(x.left, y.left) >= {threshold} * (x.n + y.n)"
+    between = "x.key = y.key and x.part <> y.part and (x.n > y.n or x.n = y.n and x.id > y.id)"
+    return (keys.alias("x").join(smaller.alias("y"), F.expr(f"{between} and {enough}"))
+            .select(F.col("x.id").alias("u"), F.col("y.id").alias("v")).distinct())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, threshold: int = 80,
@@ -189,22 +159,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
                     .select(F.col("id").alias("u"), F.col("first").alias("v")), "copies")
     banded = usable.join(first.select("set_key", F.col("first").alias("id")), ["set_key", "id"]).select("id", F.explode("bands").alias("band"))
     banded = stored(spark, banded, "bands")
-    hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top").select("band", "hub")
-    pairs = stored(spark, banded.join(hubs, "band").where("id <> hub").select("hub", "id").distinct(), "pairs")
+    hubs = banded.groupBy("band").agg(F.min("id").alias("v"), F.max("id").alias("top")).where("v < top").select("band", "v")
+    pairs = stored(spark, banded.join(hubs, "band").where("id <> v").select(F.col("id").alias("u"), "v").distinct(), "pairs")
 
-    named = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
+    named = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
     sets = bodies.join(stored(spark, named, "candidates"), "id").mapInArrow(
         _full_sets(width), "id long, shingles array<long>, signature array<int>")
-    sets = stored(spark, sets, "shingle-sets")
-    pairs, links, done = pairs.withColumn("again", F.lit(True)), copies, _ordered(pairs).limit(0)
-    while pairs is not None:
-        compared = stored(spark, _compare(pairs, sets, threshold), "compared")
-        done = done.unionByName(_ordered(pairs))
-        links = links.unionByName(compared.where("linked").select(F.col("id").alias("u"), F.col("hub").alias("v")))
-        parts = stored(spark, connected_components(spark, links), "components")
-        links = parts.select(F.col("id").alias("u"), F.col("component").alias("v"))
-        pairs = _next_pairs(spark, compared.where("again"), parts, done, threshold)
-    out = sketches.select("id", "n").join(parts, "id", "left")
-    component = F.coalesce("component", "id")
+    sets = stored(spark, sets.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    parts = connected_components(spark, copies.unionByName(_links(pairs, sets, threshold)))
+
+    unsettled = stored(spark, _unsettled(pairs, parts), "unsettled")
+    late = stored(spark, _pairs_between(spark, sets, unsettled, threshold), "late-pairs")
+    of = lambda name: unsettled.select(F.col("id").alias(name), F.col("part").alias(f"{name}_part"))
+    late = _links(late, sets, threshold).join(of("u"), "u").join(of("v"), "v")
+    merged = connected_components(spark, late.select(F.col("u_part").alias("u"), F.col("v_part").alias("v")))
+
+    out = sketches.select("id", "n").join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    out = out.join(merged.withColumnRenamed("id", "part"), "part", "left")
+    component = F.coalesce("component", "part")
     return out.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
