@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions import (clean_category, ordinal_position, outcome_binary,
                                    outcome_ordinal, strip_ws)
-from coursepulse.operators.common import small_side
 from coursepulse.schemas import (AGE_ORDER, IMD_ORDER, K, NUMERIC_FEATURES,
                                  OUTCOME_ORDER, STUDENT_INFO)
 
@@ -40,7 +39,7 @@ def activity_agg(student_vle: DataFrame) -> DataFrame:
 def matched_submissions(student_assessment: DataFrame, assessments: DataFrame) -> DataFrame:
     """Submissions with their assessment's course; unknown assessments drop out."""
     catalogue = assessments.select("id_assessment", "code_module", "code_presentation")
-    return student_assessment.join(small_side(catalogue), "id_assessment", "inner")
+    return student_assessment.join(catalogue, "id_assessment", "inner")
 
 
 def assessment_agg(student_assessment: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -253,11 +252,11 @@ def weekly_activity_profile(student_vle: DataFrame, vle: DataFrame) -> DataFrame
 
     Week is floor(day / 7), so days before the start fall in negative weeks.
     Clicks on sites missing from the catalogue keep a null activity type. The
-    site catalogue is broadcast after a bounded row count; the hot homepage
+    site catalogue is broadcast if the planner finds it small; the hot homepage
     groups are combined map-side before the shuffle.
     """
     sites = vle.select("id_site", "activity_type")
-    clicks = student_vle.join(small_side(sites), "id_site", "left")
+    clicks = student_vle.join(sites, "id_site", "left")
     week = F.floor(F.col("date_interaction") / 7).cast("int")
     return clicks.groupBy("code_module", "code_presentation", "activity_type",
                           week.alias("week")).agg(

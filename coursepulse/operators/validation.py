@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.operators.common import small_side
 from coursepulse.schemas import K, OUTCOME_ORDER, PRIMARY_KEYS
 
 
@@ -247,13 +246,13 @@ REFERENCE_CHECKS = [
 def referential_orphans(tables: dict[str, DataFrame], checks=REFERENCE_CHECKS) -> DataFrame:
     """Child rows whose reference finds no parent, per check.
 
-    Parents are reduced to distinct keys first; catalogues small enough are
-    broadcast after a bounded row count, the enrolment spine stays a shuffle join.
+    Parents are reduced to distinct keys first; the planner broadcasts those that
+    turn out small.
     """
     frames = []
     for name, child, parent, cols in checks:
         keys = tables[parent].select(*cols).distinct().withColumn("_hit", F.lit(True))
-        joined = tables[child].select(*cols).join(small_side(keys), cols, "left")
+        joined = tables[child].select(*cols).join(keys, cols, "left")
         frames.append(joined.agg(
             F.count(F.lit(1)).alias("n_checked"),
             F.count_if(F.col("_hit").isNull()).alias("n_orphans"))

@@ -176,7 +176,7 @@ def stream_daily_clicks(spark: SparkSession, base: str, folder: str | None = Non
 
 def assessment_parts(submissions: DataFrame, assessments: DataFrame, folder: str) -> list[StreamPart]:
     catalogue = assessments.select("id_assessment", "code_module", "code_presentation")
-    joined = submissions.join(F.broadcast(catalogue), "id_assessment", "inner")
+    joined = submissions.join(catalogue, "id_assessment", "inner")
     agg = joined.groupBy(*K).agg(
         F.avg(F.col("score").cast("double")).alias("score_medio"),
         F.count(F.lit(1)).alias("n_evaluaciones"),
@@ -187,8 +187,7 @@ def assessment_parts(submissions: DataFrame, assessments: DataFrame, folder: str
 def stream_assessment_agg(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Per-enrolment mean score and counts, joined to the fixed assessment catalogue.
 
-    The catalogue is a fixed table of a few hundred rows, broadcast into the
-    stream-static join.
+    The catalogue is a fixed table; its size decides how the planner joins it.
     """
     from coursepulse.session import scratch_path
     folder = folder or scratch_path(spark, "stream-assessment")
