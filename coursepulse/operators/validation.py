@@ -187,8 +187,9 @@ def database_validation(spark: SparkSession, tables: list[SourceTable],
         F.col("missing_columns").alias("missing"), (~F.col("passed")).alias("problem"))
     parts = [contract]
     info = next((t for t in tables if t.name == "student_info" and t.df is not None), None)
-    if info is not None and "final_result" in info.df.columns:
-        present = info.df.where(F.col("final_result").isNotNull()).agg(
+    if info is not None:
+        known = info.df if "final_result" in info.df.columns else info.df.withColumn("final_result", F.lit(None).cast("string"))
+        present = known.where(F.col("final_result").isNotNull()).agg(
             F.countDistinct("final_result").alias("n_rows"),
             F.collect_set(F.when(F.col("final_result").isin(*outcomes),
                                  F.col("final_result"))).alias("seen"))

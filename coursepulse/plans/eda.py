@@ -49,14 +49,14 @@ def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
                                   ["vle_total_clics", "score_medio"])
 
 
-def approx_activity_agg(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Per-enrolment activity with a HyperLogLog++ estimate of distinct sites.
+def approx_activity_agg(spark: SparkSession, base: str, log_size: int = 14) -> DataFrame:
+    """Per-enrolment activity with a HyperLogLog estimate of distinct sites.
 
-    Totals and record counts stay exact. The estimate's sketch has a fixed size,
-    so no per-enrolment site set is ever materialised, whatever the log size.
+    Totals and record counts stay exact. The estimate's sketch grows with the number of
+    sites up to a fixed size, so most enrolments take little memory and none takes much.
     """
     clicks = read_table(spark, base, "student_vle")
     return clicks.groupBy(*K).agg(
         F.sum("sum_click").cast("bigint").alias("vle_total_clics"),
         F.count(F.lit(1)).alias("vle_interacciones"),
-        F.approx_count_distinct("id_site", rsd).cast("double").alias("vle_sitios"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_site", log_size)).cast("double").alias("vle_sitios"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import enrolment as en
-from coursepulse.session import ensure_checkpoint_dir
+from coursepulse.session import delete_path, ensure_checkpoint_dir, scratch_path
 from coursepulse.sources.tables import read_table
 
 ENROLMENT_SOURCES = ["student_info", "student_registration", "student_vle",
@@ -110,11 +110,13 @@ def build_analytic_table(spark: SparkSession, base: str, output: str | None = No
     earlier run; a fresh folder below the shared checkpoint folder when no
     output is given) and returns the stored table.
     """
-    from coursepulse.session import scratch_path
     output = (output or scratch_path(spark, "analytic-table")).rstrip("/")
-    bundle = analytic_table_bundle(spark, base)
-    bundle.table.write.mode("overwrite").parquet(f"{output}/analytic_table")
-    bundle.null_audit.write.mode("overwrite").parquet(f"{output}/null_audit")
+    joined = scratch_path(spark, "joined-enrolments")  # table and audit both start from it
+    unfilled_analytic_table(spark, base).write.parquet(joined)
+    unfilled = spark.read.parquet(joined)
+    en.fill_analytic_table(unfilled).write.mode("overwrite").parquet(f"{output}/analytic_table")
+    en.null_audit(unfilled).write.mode("overwrite").parquet(f"{output}/null_audit")
+    delete_path(spark, joined)
     return spark.read.parquet(f"{output}/analytic_table")
 
 

@@ -132,6 +132,7 @@ def fit_and_score(rows: DataFrame, label: str, tarea: str, plan: fe.SplitPlan, m
                               F.col(label).cast("int").alias("y_test"), "y_pred", "p_pos",
                               "p_max"))
     predictions = _cut(reduce(DataFrame.unionByName, preds))
+    rows.unpersist()  # later readers start from its checkpoint
     by = ["modelo"]
     out = (mx.macro_metrics(predictions, "y_test", "y_pred", by)
            .join(mx.accuracy(predictions, "y_test", "y_pred", by).drop("n"), by))
@@ -173,6 +174,7 @@ def regress(matrix: Matrix, label: str, tarea: str, key: list[str],
         preds.append(p.select(F.lit(name).alias("modelo"), *key,
                               F.col(label).cast("double").alias("y_test"), "y_pred"))
     predictions = _cut(reduce(DataFrame.unionByName, preds))
+    split.unpersist()  # later readers start from its checkpoint
     out = mx.regression_metrics(predictions, "y_test", "y_pred", ["modelo"])
     out = out.select("modelo", F.lit(plan.n - plan.n_test).cast("bigint").alias("n_train"),
                      F.lit(plan.n_test).cast("bigint").alias("n_test"), "mse", "rmse", "r2")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.schemas import K
+
 # CSV dialect shared by writer and reader: header row, double-quote quoting and
 # escaping, empty field = null, quoted empty field = empty text, and fields may
 # span lines (outcomes can carry newlines).
@@ -21,14 +23,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
 _CORRUPT = "_corrupt_record"
+# What the reader gives for a quoted empty field, to tell it from a null.
+_EMPTY = "\u0000empty"
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -41,9 +43,14 @@ RESULT_SCHEMA = T.StructType([
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of the CSV files under ``path`` with ``schema`` plus a corrupt-record column."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    # Only free text can span lines; a file read that way isn't split over tasks.
+    several_lines = any(name not in K for name in texts)
+    rows = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+            .option("emptyValue", _EMPTY).option("multiLine", several_lines)
             .option("columnNameOfCorruptRecord", _CORRUPT)
             .schema(with_corrupt).csv(path))
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def load_typed_csv(spark: SparkSession, csv_root: str, out_root: str,
@@ -79,5 +86,4 @@ def load_typed_csv(spark: SparkSession, csv_root: str, out_root: str,
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV parts in the dialect ``read_typed_csv`` expects."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine",)}
-    df.write.mode("overwrite").options(**opts).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)

@@ -25,10 +25,18 @@ from pyspark.sql import functions as F
 from coursepulse.operators.enrolment import (clean_enrolments, matched_submissions,
                                              registration_days)
 from coursepulse.schemas import K
+from coursepulse.session import has_path
 
 OUTPUT_COLUMNS = [*K, "vle_total_clics", "vle_interacciones", "vle_sitios", "score_medio",
                   "n_evaluaciones", "n_banked", "date_registration", "target_bin", "target_ord"]
 
+# Declared, since a batch may bring no clicks or no submissions and so write no file.
+_KEY = "id_student bigint, code_module string, code_presentation string"
+SCHEMAS = {
+    "click_partials": f"{_KEY}, id_site bigint, clicks bigint, rows bigint, bucket int, batch int",
+    "score_partials": f"{_KEY}, score_sum double, score_n bigint, rows bigint, banked bigint, bucket int, batch int",
+}
+
 
 def bucket_of(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in K]), F.lit(n_buckets)).cast("int")
@@ -53,11 +61,10 @@ class AnalyticTableUpsert:
         return f"{self.root}/{name}"
 
     def merged_batches(self) -> set[int]:
-        try:
-            return {r[0] for r in self.spark.read.parquet(self._path("ledger"))
-                    .select("batch").distinct().collect()}
-        except Exception:  # no batch merged yet
+        if not has_path(self.spark, self._path("ledger")):  # no batch merged yet
             return set()
+        return {r[0] for r in self.spark.read.schema("batch int").parquet(f"{self._path('ledger')}/*")
+                .distinct().collect()}
 
     def apply(self, batch_id: int, clicks: DataFrame, submissions: DataFrame) -> None:
         """Merge one batch; a batch already merged changes nothing."""
@@ -86,8 +93,11 @@ class AnalyticTableUpsert:
     def _rebuild(self, buckets: list[int] | None) -> None:
         """Recompute the target for ``buckets`` (all when None) from spine and partials."""
         def read(name):
-            df = self.spark.read.parquet(self._path(name))
+            df = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
             return df if buckets is None else df.where(F.col("bucket").isin(*buckets))
+        spine = self.spark.read.parquet(self._path("spine"))
+        if buckets is not None:
+            spine = spine.where(F.col("bucket").isin(*buckets))
         clicks = read("click_partials").groupBy(*K, "id_site").agg(
             F.sum("clicks").alias("clicks"), F.sum("rows").alias("rows"))
         clicks = clicks.groupBy(*K).agg(
@@ -98,7 +108,7 @@ class AnalyticTableUpsert:
             F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("score_medio"),
             F.sum("rows").cast("bigint").alias("n_evaluaciones"),
             F.sum("banked").cast("bigint").alias("n_banked"))
-        rows = (read("spine").join(clicks, K, "left").join(scores, K, "left")
+        rows = (spine.join(clicks, K, "left").join(scores, K, "left")
                 .select(*K, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                               ["vle_total_clics", "vle_interacciones", "vle_sitios"]],
                         "score_medio", "n_evaluaciones", "n_banked", "date_registration",
