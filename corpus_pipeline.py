@@ -26,8 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; none is dropped whole."""
-    cleaned = drop_shared_lines(spark, docs, min_documents=10)
+    """Documents with each line that ten or more of them share in the first of these alone.
+
+    A document of which nothing is left is dropped: other documents keep all its lines.
+    """
+    cleaned = drop_shared_lines(spark, docs, min_documents=10, keep_first_by="doc_id")
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(queries.WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

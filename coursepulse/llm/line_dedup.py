@@ -1,8 +1,8 @@
 """Drop lines that many documents share.
 
 Distinct line hashes are split into shards. Each shard holds a minimal perfect
-hash over its lines, and two arrays in its order: a 32-bit fingerprint and the
-number of documents with the line. Documents look their lines up in those
+hash over its lines, and three arrays in its order: a 32-bit fingerprint, the number
+of documents with the line and the block of the first of them. Documents look their lines up in those
 arrays, so no table of lines is ever joined to the documents.
 
 Documents are handled in blocks, a fixed number per shuffle partition. A block
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from coursepulse.llm.storage import shuffle_partitions, stored
 WHITE = b" \t\n\x0b\x0c\r"
 BLOCKS_PER_PARTITION = 4
 LINES_PER_SHARD = 1_000_000
-INDEX_SCHEMA = "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary"
+INDEX_SCHEMA = "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary, owners binary"
 
 
 def line_keys(text: bytes | None) -> list[int | None]:
@@ -81,47 +82,56 @@ class PerfectHash:
 
 
 def _build_shard(key: tuple, rows: pa.Table) -> pa.Table:
-    lines, where = np.unique(rows["line"].to_numpy().view(np.uint64), return_inverse=True)
+    rows = rows.sort_by([("first", "ascending"), ("block", "ascending")])  # nulls last
+    lines, first, where = np.unique(rows["line"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
     counts = np.zeros(len(lines), np.int64)
     np.add.at(counts, where, rows["documents"].to_numpy())
     index = PerfectHash.build(lines)
     at = index.numbers(lines)
-    prints, by_number = np.zeros(len(lines), np.uint32), np.zeros(len(lines), np.int64)
-    prints[at], by_number[at] = _fingerprint(lines), counts
+    prints, by_number, owners = np.zeros(len(lines), np.uint32), np.zeros(len(lines), np.int64), np.zeros(len(lines), np.int64)
+    prints[at], by_number[at], owners[at] = _fingerprint(lines), counts, rows["block"].to_numpy()[first]
     return pa.table({"shard": [key[0].as_py()], "sizes": [index.sizes],
                      "bits": [np.packbits(index.bits).tobytes()],
-                     "fingerprints": [prints.tobytes()], "counts": [by_number.tobytes()]},
+                     "fingerprints": [prints.tobytes()], "counts": [by_number.tobytes()],
+                     "owners": [owners.tobytes()]},
                     schema=pa.schema([("shard", pa.int64()), ("sizes", pa.list_(pa.int64())), ("bits", pa.binary()),
-                                      ("fingerprints", pa.binary()), ("counts", pa.binary())]))
+                                      ("fingerprints", pa.binary()), ("counts", pa.binary()), ("owners", pa.binary())]))
 
 
-def shard_counts(lines: np.ndarray, shard: dict) -> np.ndarray:
-    """In how many documents each line is, by a shard's arrays; 0 for lines it doesn't hold."""
+def look_up(lines: np.ndarray, shard: dict) -> tuple[np.ndarray, np.ndarray]:
+    """In how many documents each line is and the first one's block; 0 and -1 for lines the shard doesn't hold."""
     total = sum(shard["sizes"])
     index = PerfectHash(shard["sizes"], np.unpackbits(np.frombuffer(shard["bits"], np.uint8), count=total).astype(bool))
     at = index.numbers(lines)
     known = at >= 0
     known[known] = np.frombuffer(shard["fingerprints"], np.uint32)[at[known]] == _fingerprint(lines[known])
-    out = np.zeros(len(lines), np.int64)
-    out[known] = np.frombuffer(shard["counts"], np.int64)[at[known]]
-    return out
+    counts, owners = np.zeros(len(lines), np.int64), np.full(len(lines), -1, np.int64)
+    counts[known] = np.frombuffer(shard["counts"], np.int64)[at[known]]
+    owners[known] = np.frombuffer(shard["owners"], np.int64)[at[known]]
+    return counts, owners
 
 
 def _block_lines(batches):
     for batch in batches:
-        blocks, lines = [], []
-        for block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        rows, lines = [], []
+        for row, text in enumerate(batch.column("body").to_pylist()):
             own = set(line_keys(text))
             own.discard(None)
-            blocks += [block] * len(own)
+            rows += [row] * len(own)
             lines += own
+        rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(blocks, pa.int64()), pa.array(np.array(lines, np.uint64).view(np.int64))], ["block", "line"])
+            [batch.column("block").take(rows), pa.array(np.array(lines, np.uint64).view(np.int64)), batch.column("first").take(rows)],
+            ["block", "line", "first"])
 
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 10, text: str = "text") -> DataFrame:
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 10, text: str = "text",
+                      keep_first_by: str | None = None) -> DataFrame:
     """Remove every line whose key is in at least ``min_documents`` documents.
 
+    With ``keep_first_by``, a column of ids, such a line stays in one document: the one
+    with the lowest id that has it. Null ids come last.
+
     Returns the columns of ``docs`` with ``text`` rewritten, then ``n_lines`` (before
     dropping) and ``n_dropped``; columns of ``docs`` with those names are replaced.
     Lines of white space alone always stay. A null text counts as empty, which is
@@ -133,33 +143,41 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int =
     others = [c for c in docs.columns if c != text]
     body = F.col(f"`{text}`")
     keyed = docs.select(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.lit(n_blocks)).alias("block"),
+                        (F.col(f"`{keep_first_by}`") if keep_first_by else F.lit(None).cast("long")).alias("first"),
                         body.cast("binary").alias("body"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
 
-    found = (keyed.select("block", "body").mapInArrow(_block_lines, "block long, line long")
-             .groupBy("block", "line").agg(F.count("*").alias("documents")))
+    lines = keyed.select("block", F.lit(0).cast("long").alias("line"), "first").schema
+    found = (keyed.select("block", "first", "body").mapInArrow(_block_lines, lines)
+             .groupBy("block", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first")))
     found = stored(spark, found, "block-lines")
     n_shards = max(n_blocks, found.count() // LINES_PER_SHARD + 1)
     found = found.withColumn("shard", F.pmod("line", F.lit(n_shards)))
     index = stored(spark, found.groupBy("shard").applyInArrow(_build_shard, INDEX_SCHEMA), "line-index")
 
     def probe(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = left.select(["block", "line"])
         if right.num_rows == 0:
-            return left.select(["block", "line"]).slice(0, 0)
-        counts = shard_counts(left["line"].to_numpy().view(np.uint64), right.to_pylist()[0])
-        return left.select(["block", "line"]).filter(pa.array(counts >= min_documents))
+            return found.append_column("first_here", pa.array([False] * len(found), pa.bool_())).slice(0, 0)
+        counts, owners = look_up(found["line"].to_numpy().view(np.uint64), right.to_pylist()[0])
+        found = found.append_column("first_here", pa.array(owners == found["block"].to_numpy()))
+        return found.filter(pa.array(counts >= min_documents))
 
     shared = (found.groupBy("shard").cogroup(index.groupBy("shard"))
-              .applyInArrow(probe, "block long, line long"))
+              .applyInArrow(probe, "block long, line long, first_here boolean"))
 
     def clean(left: pa.Table, right: pa.Table) -> pa.Table:
         drop = set(right["line"].to_numpy().view(np.uint64).tolist())
-        texts, n_lines, n_dropped = [], [], []
-        for value in left["body"].to_pylist():
-            lines, keys = (value or b"").split(b"\n"), line_keys(value)
-            kept = [line for line, key in zip(lines, keys) if key not in drop]
-            texts.append(b"\n".join(kept))
-            n_lines.append(len(lines))
-            n_dropped.append(len(lines) - len(kept))
+        unseen, order = set(), range(left.num_rows)
+        if keep_first_by:
+            unseen = set(right.filter(right["first_here"])["line"].to_numpy().view(np.uint64).tolist())
+            order = pc.sort_indices(left["first"]).to_pylist()
+        bodies = left["body"].to_pylist()
+        texts, n_lines, n_dropped = [b""] * len(bodies), [0] * len(bodies), [0] * len(bodies)
+        for i in order:
+            lines, keys = (bodies[i] or b"").split(b"\n"), line_keys(bodies[i])
+            kept = [line for line, key in zip(lines, keys) if key not in drop or key in unseen]
+            unseen.difference_update(keys)
+            texts[i], n_lines[i], n_dropped[i] = b"\n".join(kept), len(lines), len(lines) - len(kept)
         return pa.table({"others": left["others"], "body": pa.array(texts, pa.binary()),
                          "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())})
 
