@@ -19,35 +19,50 @@ from pyspark.sql import functions as F
 # Phrases that always count, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Licenses: label, keyword that any mention has, pattern of the name in normalised words.
+# What stands between a name and its number: 'v2', ' v2', ' version 2', ' 2' or nothing.
+V = r"(?: ?v| version)? ?"
+L = "licen[cs]e"
+# Licenses: label, beginning of a word or phrase that any mention has, pattern of the name in normalised words.
 LICENSES = [
     ("mit", "mit", r"mit(?: x11)?"),
-    ("apache-1", "apache", r"apache(?: software)?(?: license)?(?: version| v)? 1(?: [01])?"),
-    ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("gpl-2", "gpl", r"gplv? ?2(?: 0)?"),
-    ("gpl-3", "gpl", r"gplv? ?3(?: 0)?"),
-    ("gpl-2", "general public", r"(?:gnu )?general public license(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3", "general public", r"(?:gnu )?general public license(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2", "lesser general", r"(?:gnu )?lesser general public license(?: version| v)? ?2(?: [01])?"),
-    ("lgpl-3", "lesser general", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: version| v)?(?: ?3)?(?: 0)?"),
+    ("apache-1", "apache", rf"apache(?: software)?(?: {L})?{V}1(?: [01])?"),
+    ("apache-2", "apache", rf"apache(?: software)?(?: {L})?{V}2(?: 0)?"),
+    ("gpl-2", "gpl", rf"(?:gnu )?gpl{V}2(?: 0)?(?: only| or later)?"),
+    ("gpl-3", "gpl", rf"(?:gnu )?gpl{V}3(?: 0)?(?: only| or later)?"),
+    ("gpl-2", "general public", rf"(?:gnu )?general public {L}(?: gpl)?{V}2(?: 0)?"),
+    ("gpl-3", "general public", rf"(?:gnu )?general public {L}(?: gpl)?{V}3(?: 0)?"),
+    ("lgpl-2", "lgpl", rf"(?:gnu )?lgpl{V}2(?: [01])?(?: only| or later)?"),
+    ("lgpl-3", "lgpl", rf"(?:gnu )?lgpl{V}3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2", "lesser general", rf"(?:gnu )?lesser general public {L}(?: lgpl)?{V}2(?: [01])?"),
+    ("lgpl-3", "lesser general", rf"(?:gnu )?lesser general public {L}(?: lgpl)?{V}3(?: 0)?"),
+    ("agpl-3", "agpl", rf"(?:gnu )?agpl(?:{V}3(?: 0)?)?(?: only| or later)?"),
+    ("agpl-3", "affero", rf"(?:gnu )?affero general public {L}(?: agpl)?(?:{V}3(?: 0)?)?"),
     ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("bsd-3", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
     ("bsd-4", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("mpl-1", "mozilla", r"mozilla public license(?: version| v)? ?1(?: [01])?"),
-    ("mpl-2", "mozilla", r"mozilla public license(?: version| v)? ?2(?: 0)?"),
-    ("epl-1", "eclipse", r"eclipse public license(?: version| v)? ?1(?: 0)?"),
-    ("epl-2", "eclipse", r"eclipse public license(?: version| v)? ?2(?: 0)?"),
-    ("cddl", "common development", r"common development and distribution license(?: version| v)?(?: 1)?(?: [01])?"),
+    ("mpl-1", "mpl", rf"mpl{V}1(?: [01])?"),
+    ("mpl-2", "mpl", rf"mpl{V}2(?: 0)?"),
+    ("mpl-1", "mozilla", rf"mozilla public {L}(?: mpl)?{V}1(?: [01])?"),
+    ("mpl-2", "mozilla", rf"mozilla public {L}(?: mpl)?{V}2(?: 0)?"),
+    ("epl-1", "epl", rf"epl{V}1(?: 0)?"),
+    ("epl-2", "epl", rf"epl{V}2(?: 0)?"),
+    ("epl-1", "eclipse", rf"eclipse public {L}(?: epl)?{V}1(?: 0)?"),
+    ("epl-2", "eclipse", rf"eclipse public {L}(?: epl)?{V}2(?: 0)?"),
+    ("cddl", "cddl", rf"cddl(?:{V}1(?: [01])?)?"),
+    ("cddl", "common development", rf"common development and distribution {L}(?: cddl)?(?:{V}1(?: [01])?)?"),
     ("isc", "isc", r"isc"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
-    ("artistic-2", "artistic", r"artistic(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("boost-1", "boost", r"boost software(?: license)?(?: version| v)?(?: 1 0)?"),
+    ("artistic-2", "artistic", rf"artistic(?: {L})?{V}2(?: 0)?"),
+    ("boost-1", "bsl", rf"bsl{V}1 0"),
+    ("boost-1", "boost", rf"boost software(?: {L})?(?:{V}1(?: 0)?)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("ofl-1", "open font", r"(?:sil )?open font license(?: version| v)?(?: 1 1)?"),
-    ("eupl", "european union public", r"european union public licen[cs]e(?: version| v)?(?: 1 [012])?"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation license(?: version| v)?(?: 1 [123])?"),
+    ("ofl-1", "ofl", rf"(?:sil )?ofl(?:{V}1 [01])?"),
+    ("ofl-1", "open font", rf"(?:sil )?open font {L}(?: ofl)?(?:{V}1 [01])?"),
+    ("eupl", "eupl", rf"eupl(?:{V}1 [012])?"),
+    ("eupl", "european union public", rf"european union public {L}(?: eupl)?(?:{V}1 [012])?"),
+    ("gfdl", "gfdl", rf"(?:gnu )?gfdl(?:{V}1 [123])?(?: only| or later)?"),
+    ("gfdl", "free documentation", rf"(?:gnu )?free documentation {L}(?: gfdl)?(?:{V}1 [123])?"),
     ("cc0", "cc0", r"cc0(?: 1 0)?"),
     ("cc-by", "cc by", r"cc by(?! (?:nc|sa|nd))(?: [1234] [05])?"),
     ("cc-by-sa", "cc by sa", r"cc by sa(?: [1234] [05])?"),
@@ -60,6 +75,7 @@ LICENSES = [
     ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative|ativ)e?s?(?: works)?(?: [1234] [05])?"),
     ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?! (?:share|no))(?: [1234] [05])?"),
     ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative|ativ)e?s?(?: works)?(?: [1234] [05])?"),
 ]
 # Ways to state one, surest first: pattern around the name, confidence.
 STATEMENTS = [
@@ -78,6 +94,8 @@ NOTICES = [
     ("bsd-3", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted", 0.9),
     ("apache-2", "apache org", r"(?:www )?apache org licenses license 2 0", 0.9),
     ("isc", "permission to use copy", r"permission to use copy modify and or distribute this software for any purpose", 0.9),
+    *[(f"{label}-{number}", "free software foundation", rf"{name} general public {L} as published by the free software foundation(?: either)? version {number}(?: [01])?", 0.95)
+      for label, name, numbers in (("gpl", "gnu", "23"), ("lgpl", "gnu lesser", "23"), ("agpl", "gnu affero", "3")) for number in numbers],
     ("public-domain", "public domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain", 0.8),
     ("proprietary", "all rights reserved", r"all rights reserved", 0.5),
     ("proprietary", "without permission", r"may not be (?:reproduced|copied|redistributed) without(?: prior)?(?: written)? permission", 0.7),
@@ -109,8 +127,10 @@ class Scanner:
         by_keyword: dict[str, list[int]] = {}
         for i, rule in enumerate(self.rules):
             by_keyword.setdefault(rule.keyword, []).append(i)
-        for word in {*by_keyword, *PHRASES}:
-            self.keywords.add_word(f" {word} ", (word if word in PHRASES else None, by_keyword.get(word, [])))
+        for word, rules in by_keyword.items():
+            self.keywords.add_word(f" {word}", (None, rules))
+        for phrase in PHRASES:
+            self.keywords.add_word(f" {phrase} ", (phrase, []))
         self.keywords.make_automaton()
 
     def scan(self, text: bytes | None) -> dict:
