@@ -35,6 +35,12 @@ BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "br
                 "cookie", "cookies", "consent", "disclaimer", "footer", "header", "menu", "modal", "nav", "navbar", "navigation",
                 "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social",
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widgets", "discussion", "replies", "alert"}
+# Last words of a name that only say what holds the part, as in 'comments-area', and first words of names that
+# describe the page or the article, as in 'no-sidebar' and 'category-notices'.
+HOLDERS = {"area", "bar", "block", "body", "box", "container", "content", "form", "inner", "item", "items", "link", "links", "list",
+           "buttons", "outer", "posts", "section", "signup", "slot", "text", "title", "unit", "wrap", "wrapper"}
+DESCRIBING = {"has", "have", "no", "not", "with", "without", "is", "hide", "show", "content", "category", "tag", "topic", "format", "type", "status"}
+NEVER_BESIDE = {"html", "body", "main", "article"}
 BESIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "menu", "dialog", "alert"}
 
 DROPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
@@ -42,6 +48,19 @@ TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def names_side_part(names: str) -> bool:
+    """Whether a class or id, whole or by its last part, names something that stands beside the article."""
+    if BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+        return False
+    for name in names.split():
+        parts = re.findall(r"[a-z]+", name)
+        while len(parts) > 1 and parts[-1] in HOLDERS:
+            parts.pop()
+        if parts and parts[-1] in BESIDE_NAMES and (len(parts) == 1 or parts[0] not in DESCRIBING):
+            return True
+    return False
+
+
 class Node:
     """A block: its label, its own text in pieces between its children, and what stands beside the article."""
 
@@ -53,10 +72,16 @@ class Node:
 
 
 def parse(page: str | None) -> Node:
-    """The page's tree of blocks. Unknown, unclosed and badly nested tags are tolerated."""
+    """The page's tree of blocks. Unknown, unclosed and badly nested tags are tolerated.
+
+    A block named like a side part isn't one if it holds the main element, or the page's
+    only articles; comments and teasers are often articles too, next to the real one.
+    """
     page = DROPPED.sub(" ", page or "")
     root = Node("page")
     stack, names, text, at = [root], [""], [], 0
+    named: set[Node] = set()  # beside by class or id alone
+    outside, held = False, []  # is an article outside of all side parts; those inside named ones, with what holds them
 
     def flush():
         if text:
@@ -76,8 +101,10 @@ def parse(page: str | None) -> Node:
             text.append(" ")
             continue
         marks = {a[1].lower(): (a[2] or a[3] or a[4] or "").lower() for a in ATTRIBUTE.finditer(m[3])} if m[3] and not m[1] else {}
-        beside = name in BESIDE_TAGS or marks.get("role") in BESIDE_ROLES or bool(
-            marks and BESIDE_NAMES & set(re.split(r"[^a-z]+", f"{marks.get('class', '')} {marks.get('id', '')}")))
+        main = name == "main" or marks.get("role") == "main"
+        by_name = bool(marks) and names_side_part(f"{marks.get('class', '')} {marks.get('id', '')}")
+        by_kind = name in BESIDE_TAGS or marks.get("role") in BESIDE_ROLES
+        beside = by_kind or (by_name and not main and name not in NEVER_BESIDE)
         if name in INLINE and not beside and not (m[1] and name in names):
             continue
         flush()
@@ -90,12 +117,28 @@ def parse(page: str | None) -> Node:
             if name in ("p", "li") and names[-1] == name:
                 names.pop()
                 stack.pop()
-            node = Node(f"{name}.{marks.get('class', '')}", beside, name in ("article", "main") or marks.get("role") == "main")
+            node = Node(f"{name}.{marks.get('class', '')}", beside, main or name == "article")
+            if beside and not by_kind:
+                named.add(node)
+            if main:
+                for holder in named.intersection(stack):
+                    holder.beside = False
+            if node.article and not beside:
+                holders = [n for n in stack if n.beside]
+                if not holders:
+                    outside = True
+                elif not by_name and named.issuperset(holders):
+                    held.append((node, holders))
             stack[-1].children.append(node)
             stack.append(node)
             names.append(name)
     text.append(page[at:])
     flush()
+    if not outside:
+        for article, holders in held:
+            article.article = False  # what stands around the holder may be the text as well
+            for holder in holders:
+                holder.beside = False
     return root
 
 
