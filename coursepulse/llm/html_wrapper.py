@@ -220,14 +220,25 @@ def blocks(node: Node, slot: Slot | None, pages: int, inside: bool) -> list[str]
     return out
 
 
+def _texts(node: Node) -> list[str]:
+    """All texts of a page but those beside the article, in page order."""
+    out = []
+    for child in node.children:
+        if isinstance(child, str):
+            out.append(child)
+        elif not child.beside:
+            out += _texts(child)
+    return out
+
+
 def extract_group(pages: list[str | None]) -> list[str]:
     """The main text of each page of one host, blocks joined by an empty line.
 
-    Pages with the same source count once in the template, so copies of a page don't make
-    its article look constant.
+    Pages with the same text, whatever their scripts, comments and adverts, count once in
+    the template, so copies of a page don't make its article look constant.
     """
     trees, template = [parse(p) for p in pages], Slot("page")
-    different = {page: tree for page, tree in zip(pages, trees)}
+    different = {"\n".join(_texts(tree)): tree for tree in trees}
     for tree in different.values():
         learn(template, tree)
     return ["\n\n".join(blocks(t, template, len(different), not _has_article(t))) for t in trees]
