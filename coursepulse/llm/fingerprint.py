@@ -4,8 +4,8 @@ Each paragraph is hashed to a wide vector and a document's fingerprint is their
 lane by lane, modulo a power of two. So the order of paragraphs doesn't matter, and a
 paragraph is added or removed by adding or subtracting its vector. The first four lanes
 (64 bits) are hashes of the whole paragraph and tell texts apart. The other lanes
-(16 bits) sum the signs of its different word pairs, each in one lane, and tell how alike two
-documents are.
+(32 bits, more than one text can fill) sum the signs of its different word pairs, each in one
+lane, and tell how alike two documents are.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ class Fingerprint:
 
     def __init__(self, exact: np.ndarray | None = None, lanes: np.ndarray | None = None):
         self.exact = np.zeros(EXACT, np.uint64) if exact is None else exact
-        self.lanes = np.zeros(LANES, np.int16) if lanes is None else lanes
+        self.lanes = np.zeros(LANES, np.int32) if lanes is None else lanes
 
     @classmethod
     def of(cls, text: str | None) -> Fingerprint:
@@ -41,7 +41,7 @@ class Fingerprint:
             at.append(np.unique(words))
         mixed = np.concatenate(at) * np.uint64(0xD6E8FEB86659FD93)
         slots = np.bincount((mixed >> np.uint64(56)).astype(np.int64), minlength=2 * LANES)
-        return cls(exact, (slots[:LANES] - slots[LANES:]).astype(np.int16))
+        return cls(exact, (slots[:LANES] - slots[LANES:]).astype(np.int32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.exact + other.exact, self.lanes + other.lanes)
