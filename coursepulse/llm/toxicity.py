@@ -32,6 +32,8 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "class clown", "clown fish"
 LOOKALIKES = dict(zip("авеікмнорстухѕјαβεικνορτυχ0134579@$", "abeikmhopctyxsjabeikvoptyxoieastga" + "s"))
 INVISIBLE = [0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF]
 INSULT_WEIGHT, STEM_LETTERS = 3.0, range(3, 11)
+# Weights in a long text are summed over so many words on average.
+LONG_TEXT_WORDS = 100
 
 _ascii_spaces = {i: " " for i in range(128) if not chr(i).isalnum()}
 _wide = {0xFF21 + i: chr(97 + i) for i in range(26)} | {0xFF41 + i: chr(97 + i) for i in range(26)}
@@ -67,7 +69,9 @@ class Lexicon:
         return found
 
     def density(self, matcher: ahocorasick.Automaton, text: str | None) -> float:
-        """Weight of the stems found, over the logarithm of the number of words."""
+        """Weight of the stems found, by length: for texts of up to about 1,000 words over the
+        logarithm of their number, for longer ones over the number itself, so that a few insults
+        scattered in a book count for little."""
         folded = fold(text)
         if not len(matcher):
             return 0.0
@@ -78,7 +82,7 @@ class Lexicon:
         for start, end, weight in hits:
             if not any(a <= start and end <= b for a, b, _ in spared):
                 total += weight
-        return total / math.log2(len(words) + 2)
+        return total / max(math.log2(len(words) + 2), len(words) / LONG_TEXT_WORDS)
 
     def probability(self, density: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * density + self.offset))))
