@@ -5,7 +5,7 @@ hash over its lines, and three arrays in its order: a 32-bit fingerprint, the nu
 of documents with the line and the block of the first of them. Documents look their lines up in those
 arrays, so no table of lines is ever joined to the documents.
 
-Documents are handled in blocks, a fixed number per shuffle partition. A block
+Documents are handled in blocks of a bounded size, at least a few per shuffle partition. A block
 asks for each of its distinct lines once: a line found in a third of all
 documents costs one probe per block, not one per document.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coursepulse.llm.storage import shuffle_partitions, stored
 
 WHITE = b" \t\n\x0b\x0c\r"
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION, BYTES_PER_BLOCK = 4, 32 << 20
 LINES_PER_SHARD = 1_000_000
 INDEX_SCHEMA = "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary, owners binary"
 
@@ -111,6 +111,11 @@ def look_up(lines: np.ndarray, shard: dict) -> tuple[np.ndarray, np.ndarray]:
     return counts, owners
 
 
+def block_count(n_bytes: int, partitions: int) -> int:
+    """Blocks for texts of ``n_bytes`` in all: a task holds one at a time, whatever the table's size."""
+    return max(BLOCKS_PER_PARTITION * partitions, -(-n_bytes // BYTES_PER_BLOCK))
+
+
 def _block_lines(batches):
     for batch in batches:
         rows, lines = [], []
@@ -138,10 +143,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int =
     one empty line. Repeated rows count as documents of their own. An empty table
     gives an empty result.
     """
-    n_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(spark)
     docs = docs.drop("n_lines", "n_dropped")
     others = [c for c in docs.columns if c != text]
     body = F.col(f"`{text}`")
+    n_blocks = block_count(docs.agg(F.sum(F.octet_length(body))).first()[0] or 0, shuffle_partitions(spark))
     keyed = docs.select(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.lit(n_blocks)).alias("block"),
                         (F.col(f"`{keep_first_by}`") if keep_first_by else F.lit(None).cast("long")).alias("first"),
                         body.cast("binary").alias("body"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
