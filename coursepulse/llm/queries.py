@@ -15,8 +15,10 @@ from coursepulse.llm.license_scan import scan_licenses
 from coursepulse.llm.line_dedup import drop_shared_lines
 from coursepulse.llm.mixing import mix_sources
 from coursepulse.llm.near_dedup import near_duplicates
+from coursepulse.llm.ngram_join import join_similar
 from coursepulse.llm.quality_rules import clean_lines
 from coursepulse.llm.secret_scan import scan_secrets, span_list
+from coursepulse.llm.token_alignment import align_tokens
 from coursepulse.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -132,3 +134,16 @@ def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = extract_text(spark, table(spark, sf_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = align_tokens(spark, table(spark, sf_dir, "documents").select("doc_id", "text"))
+    groups = F.when(F.col("n_links") == 0, "").otherwise(digest(F.col("groups")))
+    return docs.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                       groups.alias("groups_sha256"))
+
+
+def ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by their four-word n-grams."""
+    return join_similar(spark, table(spark, sf_dir, "documents"), width=4, threshold=85)
