@@ -63,17 +63,18 @@ def _segments(width: int):
 
 
 def _may_be_similar(documents: DataFrame, threshold: int) -> DataFrame:
-    """``row`` and ``typical`` of the documents (row, part, n, head) that may be similar to one of another part.
+    """``row`` and ``typical`` of the documents that may be similar to one of another part.
 
-    ``typical`` is higher the more documents share their n-grams. Sets so small that
-    even the smallest difference is too much are left out.
+    ``documents`` has row, part, n and the first fragments' n-grams as ``grams``, in one list or
+    several. ``typical`` is higher the more documents share them. Sets so small
+    that even the smallest difference is too much are left out.
     """
     documents = documents.where(f"{100 - threshold} * n >= {threshold}")
-    grams = documents.select("row", "part", F.explode("head").alias("gram"))
+    grams = documents.select("row", "part", F.explode("grams").alias("gram"))
     common = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("part").alias("low"), F.max("part").alias("high"))
               .where("low < high").select("gram", F.log2("holders").alias("weight")))
     shared = grams.select("row", "gram").join(common, "gram").groupBy("row").agg(F.count("*").alias("shared"), F.sum("weight").alias("weight"))
-    sizes = documents.select("row", "n", F.size("head").alias("size"))
+    sizes = documents.groupBy("row", "n").agg(F.sum(F.size("grams")).alias("size"))
     # Where the first fragments hold few n-grams, these may all be missing elsewhere.
     few = sizes.where(f"100 * size <= {100 - threshold} * n").select("row", F.lit(0.0).alias("typical"))
     many = sizes.join(shared, "row").where(f"100 * size > {100 - threshold} * n and 100 * (size - shared) <= {100 - threshold} * n")
@@ -82,7 +83,7 @@ def _may_be_similar(documents: DataFrame, threshold: int) -> DataFrame:
 
 def _pairs_with_typical(segments: DataFrame, documents: DataFrame, threshold: int) -> DataFrame:
     """Each document (id, typical) with the most typical ones that have its segments' lowest n-grams."""
-    lowest = segments.join(documents, "id").select("id", "n", "typical", F.array_min("grams").alias("gram"))
+    lowest = segments.where("size(grams) > 0").join(documents, "id").select("id", "n", "typical", F.array_min("grams").alias("gram"))
     top = lowest.groupBy("gram").agg(F.max(F.struct("typical", (-F.col("id")).alias("id"), "n")).alias("top"))
     sizes_fit = f"100 * least(n, top.n) >= {threshold} * greatest(n, top.n)"
     pairs = lowest.join(top, "gram").where(f"id <> -top.id and {sizes_fit}")
@@ -136,23 +137,24 @@ def join_similar(spark: SparkSession, docs: DataFrame, width: int = 5, threshold
     empty table gives an empty result.
     """
     bodies = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("body"))
-    sketches = map_rows(bodies, ["body"], lambda: _sketch(width), "n long, set_key binary, head array<long>")
+    sketches = map_rows(bodies, ["body"], lambda: _sketch(width), "n long, set_key binary, grams array<long>")
     sketches = stored(spark, sketches.withColumn("row", F.monotonically_increasing_id()), "sketches")
     usable = sketches.where("n > 0 and id is not null")
     first = usable.groupBy("set_key").agg(F.min("id").alias("first"))
-    copies = usable.select("id", "set_key").join(first, "set_key").where("id <> first").select(F.col("id").alias("u"), F.col("first").alias("v"))
-    single = usable.join(first.select("set_key", F.col("first").alias("id")), ["set_key", "id"]).select("id", "row", "n", "head")
-
-    near = _may_be_similar(single.withColumn("part", F.col("id")), threshold)
-    near = stored(spark, single.join(near, "row").select("id", "row", "n", "head", "typical"), "near-documents")
-    typical = near.groupBy("id").agg(F.max("typical").alias("typical"))
-    cut = map_rows(bodies.join(typical.select("id"), "id"), ["body"], lambda: _segments(width), "n long, segments array<array<long>>")
-    cut = cut.withColumn("row", F.monotonically_increasing_id()).select("id", "row", "n", F.posexplode("segments").alias("fragment", "grams"))
-    segments = stored(spark, cut.where("size(grams) > 0"), "segments")
-    pairs = stored(spark, _pairs_with_typical(segments, typical, threshold), "pairs")
+    classes = stored(spark, usable.select("id", "row", "set_key").join(first, "set_key").select("id", "row", "first"), "equal-sets")
+    copies = classes.where("id <> first").select(F.col("id").alias("u"), F.col("first").alias("v"))
+
+    near = _may_be_similar(usable.select("row", F.xxhash64("set_key").alias("part"), "n", "grams"), threshold)
+    near = classes.where("id = first").join(near, "row").groupBy("id").agg(F.max("typical").alias("typical"))
+    near = stored(spark, near, "near-documents")
+    cut = map_rows(bodies.join(near.select("id"), "id"), ["body"], lambda: _segments(width), "n long, segments array<array<long>>")
+    cut = cut.withColumn("row", F.monotonically_increasing_id())
+    segments = stored(spark, cut.select("id", "row", "n", F.posexplode("segments").alias("fragment", "grams")), "segments")
+    pairs = stored(spark, _pairs_with_typical(segments, near, threshold), "pairs")
     parts = connected_components(spark, copies.unionByName(_links(pairs, segments, threshold)))
 
-    apart = near.drop("typical").join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    apart = near.select("id").join(parts, "id", "left").select("id", F.coalesce("component", "id").alias("part"))
+    apart = segments.where(F.col("fragment") < FIRST).join(apart, "id")
     apart = stored(spark, apart.join(_may_be_similar(apart, threshold), "row").select("id", "part").distinct(), "documents-apart")
     late = _links(stored(spark, _pairs_between(spark, segments, apart, threshold), "late-pairs"), segments, threshold)
     for side in "uv":
