@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.arrow_rows import map_rows
@@ -29,7 +29,9 @@ from coursepulse.llm.components import connected_components
 from coursepulse.llm.near_dedup import shingle_hashes
 from coursepulse.llm.storage import stored
 
+RARE = 64  # holders of an n-gram up to which all pairs that share it are counted
 FRAGMENT_BITS = 3  # eight fragments
+BITMAP_BITS = 1 << 27  # 16 MB; beyond some hundred million near documents, more sets are cut than are needed
 FIRST = 2  # how many of them decide whether a document may be similar to any other
 
 
@@ -50,12 +52,29 @@ def _sketch(width: int):
     return work
 
 
-def _segments(width: int):
-    """Each text's set, cut into fragments of the global order."""
+def _bit(doc_id) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(BITMAP_BITS))
+
+
+def _bitmap(documents: DataFrame) -> np.ndarray:
+    """A row of ``BITMAP_BITS`` bits in which each document's is set, whatever their number."""
+    bits = documents.select((_bit("id") + 1).alias("bit"))  # these functions count bits and parts from 1
+    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    found = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for part, own in parts.toLocalIterator():
+        at = (part - 1) * len(own)
+        found[at:at + len(own)] = np.frombuffer(bytes(own), np.uint8)[:len(found) - at]
+    return found
+
+
+def _segments(width: int, wanted):
+    """The set of each text whose bit is ``wanted``, cut into fragments of the global order; null for the others."""
     cuts = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
 
-    def work(texts: pa.Array) -> list[pa.Array]:
-        sets = [shingle_hashes(x, width) for x in texts.to_pylist()]
+    def work(texts: pa.Array, bits: pa.Array) -> list[pa.Array]:
+        bits = bits.to_numpy()
+        needed = (wanted.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+        sets = [shingle_hashes(x, width) if need else np.zeros(0, np.uint64) for x, need in zip(texts.to_pylist(), needed)]
         parts = _list_array([part for s in sets for part in np.split(s, np.searchsorted(s, cuts))])
         return [pa.array([len(s) for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) << FRAGMENT_BITS, pa.int32()), parts)]
@@ -96,17 +115,26 @@ def _pairs_between(spark: SparkSession, segments: DataFrame, documents: DataFram
     Here the n-grams are in another order: those of one part only come first, which no pair can share,
     then the others, rarest first. From the first n-gram that a pair shares, both documents must have
     as many left as they need to share: t of either's n, and t / (1 + t) of both together.
+
+    A family of copies with a few edits each meets at the edits that some have in common. So what a pair
+    shares of the n-grams with at most ``RARE`` holders is counted, and it must make up
+    for what both have of the others.
     """
     grams = segments.join(documents, "id").select("id", "row", "part", "n", F.explode("grams").alias("gram"))
     common = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("part").alias("low"), F.max("part").alias("high"))
               .where("low < high").select("gram", "holders"))
     own = Window.partitionBy("row")
     left = F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "gram")) + 1
-    keys = grams.join(common, "gram").withColumn("left", left).where(f"100 * left >= {threshold} * n")
-    keys = stored(spark, keys.select("gram", "id", "part", "n", "left"), "rare-grams")
-    enough = f"{100 + threshold} * least(x.left, y.left) >= {threshold} * (x.n + y.n)"
-    return (keys.alias("x").join(keys.alias("y"), F.expr(f"x.gram = y.gram and x.part <> y.part and x.id > y.id and {enough}"))
-            .select(F.col("x.id").alias("u"), F.col("y.id").alias("v")).distinct())
+    keys = grams.join(common, "gram").withColumn("left", left).withColumn("rare", F.col("holders") <= RARE)
+    keys = keys.withColumn("frequent", F.count_if(~F.col("rare")).over(own)).where(f"rare or 100 * left >= {threshold} * n")
+    keys = stored(spark, keys.select("gram", "id", "row", "part", "n", "left", "rare", "frequent"), "rare-grams")
+    needed = f"{threshold} * (x.n + y.n)"
+    met = keys.alias("x").join(keys.alias("y"), F.expr(
+        f"x.gram = y.gram and x.part <> y.part and x.id > y.id and (x.rare or {100 + threshold} * least(x.left, y.left) >= {needed})"))
+    pairs = met.groupBy(F.col("x.id").alias("u"), F.col("y.id").alias("v"), "x.row", "y.row").agg(
+        F.max(F.expr(f"{100 + threshold} * least(x.left, y.left) >= {needed}")).alias("enough_left"),
+        F.max(F.expr(f"{needed} - {100 + threshold} * least(x.frequent, y.frequent)")).alias("missing"), F.count_if("x.rare").alias("rare"))
+    return pairs.where(f"enough_left and {100 + threshold} * rare >= missing").select("u", "v").distinct()
 
 
 def overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -147,8 +175,10 @@ def join_similar(spark: SparkSession, docs: DataFrame, width: int = 5, threshold
     near = _may_be_similar(usable.select("row", F.xxhash64("set_key").alias("part"), "n", "grams"), threshold)
     near = classes.where("id = first").join(near, "row").groupBy("id").agg(F.max("typical").alias("typical"))
     near = stored(spark, near, "near-documents")
-    cut = map_rows(bodies.join(near.select("id"), "id"), ["body"], lambda: _segments(width), "n long, segments array<array<long>>")
-    cut = cut.withColumn("row", F.monotonically_increasing_id())
+    wanted = spark.sparkContext.broadcast(_bitmap(near))
+    cut = map_rows(bodies.where("id is not null").withColumn("bit", _bit("id")), ["body", "bit"], lambda: _segments(width, wanted),
+                   "n long, segments array<array<long>>")
+    cut = cut.where("n > 0").withColumn("row", F.monotonically_increasing_id())
     segments = stored(spark, cut.select("id", "row", "n", F.posexplode("segments").alias("fragment", "grams")), "segments")
     pairs = stored(spark, _pairs_with_typical(segments, near, threshold), "pairs")
     parts = connected_components(spark, copies.unionByName(_links(pairs, segments, threshold)))
