@@ -6,10 +6,11 @@ merging the two tokens' characters afresh gives the same two tokens back. A late
 token starts inside the last ``lookahead`` characters, the length of the longest
 token that the merge list can build. So as soon as all prefixes that end there share
 their earlier tokens, these are final and are emitted. What is kept doesn't grow with
-the length of a word or text.
+the length of a word or text. A prefix's last token is worked out when it is first asked
+for, and remembered for other words that begin alike.
 
-Decoding maps each token's characters back to bytes and feeds them to an incremental
-UTF-8 decoder, which keeps at most three bytes.
+Decoding takes ids one after the other. Where it gives text back, each token's characters
+become bytes that go to an incremental UTF-8 decoder, which keeps at most three of them.
 """
 
 from __future__ import annotations
@@ -18,21 +19,22 @@ import codecs
 import json
 import os
 import re
-import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
-import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from coursepulse.llm.arrow_rows import map_rows
 
 END = "</w>"
 STOP = " "  # stands for END where words are matched; no byte letter is a space
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-# White space by Unicode; str.split() also cuts at the four separators \x1c-\x1f.
-WHITE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CACHED_WORDS, CACHED_PAIRS = 200_000, 200_000
+# Characters that every version of Unicode treats alike: Latin letters, some punctuation, kana, common ideographs.
+# In texts with others, which may be newer letters or combine with their neighbours, the tokenizers library finds the words.
+UNSETTLED = re.compile("[^\0-\x1b\x20-ɏ‐-‧ぁ-ゖァ-ヺ一-龥]")
+CACHED_WORDS, CACHED_PREFIXES, CACHED_PAIRS = 200_000, 400_000, 400_000
 
 
 def byte_letters() -> list[str]:
@@ -46,17 +48,15 @@ class WordEncoder:
     """Splits one word, given in byte letters, into the merge list's tokens."""
 
     def __init__(self, vocab: dict[str, int], merges: list):
-        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
-        self.vocab, self.ranks = vocab, {p: i for i, p in enumerate(pairs)}
+        closed = lambda token: token.removesuffix(END) + STOP if token.endswith(END) else token
+        pairs = [tuple(map(closed, m.split(" ") if isinstance(m, str) else m)) for m in merges]
+        self.ranks = {p: i for i, p in enumerate(pairs)}
         self.made_of = {a + b: (a, b) for a, b in pairs}
-        self.lookahead = max([1, *(len((a + b).removesuffix(END)) for a, b in pairs)]) + 1
-        self.matches = ahocorasick.Automaton()
-        for token in vocab:
-            letters = token.removesuffix(END) + STOP if token.endswith(END) and token != END else token
-            self.matches.add_word(letters, (len(letters), token))
-        self.matches.make_automaton()
-        self.stable: dict[tuple[str, str], bool] = {}
+        self.ids = {t: i for t, i in ((closed(t), i) for t, i in vocab.items()) if t in self.made_of or len(t.removesuffix(STOP)) == 1}
+        self.lookahead = max([1, *(len(t.removesuffix(STOP)) for t in self.made_of)]) + 1
         self.edges: tuple[dict, dict] = {}, {}
+        self.stable: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, str] = {}  # last token of words' beginnings
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """What stands at the token's left (0) or right (1) edge while it is built, and the merge that ends it."""
@@ -75,85 +75,99 @@ class WordEncoder:
         if known is None:
             if len(self.stable) >= CACHED_PAIRS:
                 self.stable.clear()
-            never, rank = len(self.ranks), self.ranks.get
             # Of equal merges the leftmost comes first, which is the one across the border if the right token has the other.
-            known = self.stable[left, right] = not any(
-                (m := rank((a, b), never)) < never and m < a_ends and m <= b_ends
-                for a, a_ends in self._edge(left, 1) for b, b_ends in self._edge(right, 0))
+            known, rank = True, self.ranks.get
+            for a, a_ends in self._edge(left, 1):
+                for b, b_ends in self._edge(right, 0):
+                    merge = rank((a, b))
+                    if merge is not None and merge < a_ends and merge <= b_ends:
+                        known = False
+            self.stable[left, right] = known
         return known
 
-    def tokens(self, word: str) -> Iterator[str]:
-        """The tokens of ``word`` in order, each as soon as no later letter can change it."""
-        last = {0: (0, "")}  # end of a prefix: where its last token starts, the token
-        done, stable = 0, self.stable.get
-        for at, (size, token) in self.matches.iter(word + STOP):
-            end = at + 1
-            if end in last:
-                continue
-            start = end - size
-            if start == 0 or start in last and (stable((left := last[start][1], token)) or self._is_stable(left, token)):
-                last[end] = start, token
-                if len(last) > 4 * self.lookahead:
-                    ends = {e for e in range(end - self.lookahead, end + 1) if e in last}
-                    while len(ends) > 1:
-                        ends.add(last[max(ends)][0])
-                        ends.discard(max(ends))
-                    (common,) = ends
-                    yield from self._path(last, done, common)
-                    last = {e: x for e, x in last.items() if e >= common}
-                    done = common
-        yield from self._path(last, done, len(word) + 1)
-
-    @staticmethod
-    def _path(last: dict[int, tuple[int, str]], start: int, end: int) -> list[str]:
+    def _last(self, read: str, before: str | None, known: dict[str, str]) -> str:
+        """The one token that can end ``read``, which follows the token ``before`` or begins a word."""
+        token = known.get(read)
+        if token is None:
+            for start in range(max(0, len(read) - self.lookahead), len(read)):
+                token = read[start:]
+                if token in self.ids:
+                    left = self._last(read[:start], before, known) if start else before
+                    if left is None or self._is_stable(left, token):
+                        break
+            known[read] = token
+        return token
+
+    def _path(self, read: str, before: str | None, known: dict[str, str]) -> list[str]:
         path = []
-        while end > start:
-            end, token = last[end]
-            path.append(token)
+        while read:
+            path.append(self._last(read, before, known))
+            read = read[:-len(path[-1])]
         return path[::-1]
 
+    def read(self, word: str) -> Iterator[int]:
+        """The ids of ``word`` in order, each as soon as no later letter can change it."""
+        if len(self.known) >= CACHED_PREFIXES:
+            self.known.clear()
+        rest, before, known = word + STOP, None, self.known
+        window = 4 * self.lookahead
+        while len(rest) > window:
+            ends = set(range(window - self.lookahead, window + 1))
+            while len(ends) > 1:
+                end = max(ends)
+                ends.remove(end)
+                ends.add(end - len(self._last(rest[:end], before, known)))
+            (final,) = ends
+            if not final:
+                window += self.lookahead
+                continue
+            path = self._path(rest[:final], before, known)
+            yield from map(self.ids.__getitem__, path)
+            rest, before, known, window = rest[final:], path[-1], {}, 4 * self.lookahead
+        yield from map(self.ids.__getitem__, self._path(rest, before, known))
+
 
 class Encoder(dict):
-    """Texts to tokens; as a dict, it keeps (count, ids, tokens) of white-space separated pieces."""
+    """Texts to ids; as a dict, it keeps the ids of white-space separated pieces."""
 
-    def __init__(self, model: str):
-        model = json.loads(model)
-        vocab = model["model"]["vocab"]
-        self.words, self.vocab = WordEncoder(vocab, model["model"]["merges"]), vocab
+    def __init__(self, model: dict):
+        self.model, self.words = model, WordEncoder(model["model"]["vocab"], model["model"]["merges"])
         self.special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pattern, self.bytes = regex.compile(WORDS), byte_letters()
+        self.split: Callable[[str], list[str]] | None = None
 
-    def __missing__(self, piece: str) -> tuple[int, str, str]:
+    def __missing__(self, piece: str) -> list[int]:
         words = self.pattern.findall(piece)
         if words == [piece]:
-            found = list(self.words.tokens(piece if piece.isascii() and piece.isprintable() else "".join([self.bytes[b] for b in piece.encode()])))
-            out = len(found), " ".join([str(self.vocab[t]) for t in found]), " ".join(found)
+            out = list(self.words.read(piece if piece.isascii() and piece.isprintable() else "".join([self.bytes[b] for b in piece.encode()])))
         else:
-            parts = [self[word] for word in words]
-            out = sum([x[0] for x in parts]), " ".join([x[1] for x in parts]), " ".join([x[2] for x in parts])
+            out = [i for word in words for i in self[word]]
         self[piece] = out
         return out
 
-    def _pieces(self, text: str) -> list[str]:
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        if re.search("[\x1c-\x1f]", text):
-            return [x for x in re.split(f"[{WHITE}]+", text.lower()) if x]
-        return text.lower().split()
+    def _library_words(self, text: str) -> list[str]:
+        """The words of a text in byte letters, by the tokenizers library."""
+        if self.split is None:
+            import tokenizers
+            library = tokenizers.Tokenizer.from_str(json.dumps(self.model))
+            self.split = lambda text: [w for w, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))]
+        return self.split(text)
 
-    def encode(self, text: str | None) -> tuple[int, str, str]:
-        """Number of tokens, ids and tokens, the latter two joined by a space."""
+    def encode(self, text: str | None) -> list[int]:
         if len(self) > CACHED_WORDS:
             self.clear()
-        text = text or ""
-        found = []
+        text, ids = text or "", []
         for part in self.cut.split(text) if self.cut and "<|" in text else [text]:
             if part in self.special:
-                found.append((1, str(self.special[part]), part))
+                ids.append(self.special[part])
+            elif UNSETTLED.search(part):
+                for word in self._library_words(part):
+                    ids += self.words.read(word)
             else:
-                found += map(self.__getitem__, self._pieces(part))
-        return sum([x[0] for x in found]), " ".join([x[1] for x in found]), " ".join([x[2] for x in found])
+                for piece in part.lower().split():
+                    ids += self[piece]
+        return ids
 
 
 class Decoder:
@@ -164,16 +178,17 @@ class Decoder:
     become text and each word's end a space.
     """
 
-    def __init__(self, model: str, spaced: bool = True):
-        model = json.loads(model)
+    def __init__(self, model: dict, spaced: bool = True):
         self.tokens = {i: t for t, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model.get("added_tokens", [])}
         self.special, self.spaced = {t["content"] for t in model.get("added_tokens", [])}, spaced
         self.bytes = {c: b for b, c in enumerate(byte_letters())}
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         if self.spaced:
-            for n, i in enumerate(ids):
-                yield " " * (n > 0) + self.tokens[i]
+            gap = ""
+            for some in batched(ids, 1024):
+                yield gap + " ".join([self.tokens[i] for i in some])
+                gap = " "
             return
         utf8 = codecs.getincrementaldecoder("utf-8")("replace")
         for i in ids:
@@ -194,31 +209,27 @@ def tokenize(spark: SparkSession, docs: DataFrame, model_path: str | None = None
     word_bpe_49k.json in the folder that TOKENIZER_DIR names. The calling program reads
     it and sends it along with the tasks.
 
-    Returns the columns of ``docs`` and ``n_tokens``, ``ids`` (decimal, joined by a
+    Returns the other columns of ``docs`` with ``n_tokens``, ``ids`` (decimal, joined by a
     space) and ``decoded``; columns of ``docs`` with those names are replaced. A null
     or blank text has no tokens and decodes to an empty text. An empty table gives an
     empty result.
     """
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        model = spark.sparkContext.broadcast(f.read())
-    docs = docs.drop("n_tokens", "ids", "decoded")
+        source = spark.sparkContext.broadcast(f.read())
+
+    def start():
+        model = json.loads(source.value)
+        encoder, decoder = Encoder(model), Decoder(model)
+        written = {i: str(i) for i in decoder.tokens}
 
-    def encode(batches):
-        encoder, decoder = Encoder(model.value), Decoder(model.value)
-        spoken = decoder.tokens
-        for batch in batches:
+        def work(texts: pa.Array) -> list[pa.Array]:
             counts, ids, decoded = [], [], []
-            for value in batch.column("body").to_pylist():
-                n, own, _ = encoder.encode(value)
-                counts.append(n)
-                ids.append(own)
-                decoded.append(" ".join([spoken[int(i)] for i in own.split()]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)],
-                ["row", "n_tokens", "ids", "decoded"])
-
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    packed = docs.select(F.struct(*names).alias("row"), F.col(f"`{text}`").alias("body"))
-    schema = packed.select("row").schema.add("n_tokens", "long").add("ids", "string").add("decoded", "string")
-    out = packed.mapInArrow(encode, schema)
-    return out.select(*[F.col("row").getField(c).alias(c) for c in docs.columns], "n_tokens", "ids", "decoded")
+            for value in texts.cast(pa.string()).to_pylist():
+                own = encoder.encode(value)
+                counts.append(len(own))
+                ids.append(" ".join([written[i] for i in own]))
+                decoded.append("".join(decoder.decode(own)))
+            return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+        return work
+
+    return map_rows(docs, [text], start, "n_tokens long, ids string, decoded string")
