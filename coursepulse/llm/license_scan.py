@@ -9,7 +9,9 @@ priority wins, and a detection inside another one's interval is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -137,17 +139,21 @@ class Scanner:
         words = (text or b"").translate(NORMALISE).split(b" ")
         words = [w for w in words if w]
         joined = f" {b' '.join(words).decode()} "
+        begins = list(accumulate((len(w.decode()) + 1 for w in words), initial=1))
         base, tried = [], set()
         for end, (phrase, rules) in self.keywords.iter(joined):
             tried.update(rules)
             if phrase:
-                base.append((joined.count(" ", 0, end - len(phrase)) - 1, PHRASES[phrase]))
-        taken: list[tuple[int, int, str, float]] = []
+                base.append((bisect_left(begins, end - len(phrase)), PHRASES[phrase]))
+        taken: list[tuple[int, int, str, float]] = []  # in order, none overlapping
         for i in sorted(tried):
             rule = self.rules[i]
             for m in rule.pattern.finditer(joined):
-                if all(m.end() <= a or b <= m.start() or (m.start() <= a and b <= m.end() and (a, b) != m.span()) for a, b, _, _ in taken):
-                    taken = [t for t in taken if not (m.start() <= t[0] and t[1] <= m.end())] + [(*m.span(), rule.label, rule.confidence)]
+                first = bisect_right(taken, m.start(), key=lambda t: t[1])
+                after = bisect_left(taken, m.end(), lo=first, key=lambda t: t[0])
+                met = taken[first:after]
+                if not met or m.start() <= met[0][0] and met[-1][1] <= m.end() and met[0][:2] != m.span():
+                    taken[first:after] = [(*m.span(), rule.label, rule.confidence)]
         starts = [x for x, _ in base]
         return {"n_words": len(words), "n_base": len(base), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
                 "base_labels": ",".join(sorted({x for _, x in base})),
