@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.arrow_rows import slices
 from coursepulse.llm.storage import stored
 
 # Insults that need no evidence from labels.
@@ -79,8 +80,12 @@ class Lexicon:
         total, hits, spared = 0.0, [], []
         for end, (size, weight) in matcher.iter(" " + " ".join(words)):
             (spared if weight is None else hits).append((end - size + 1, end, weight))
-        for start, end, weight in hits:
-            if not any(a <= start and end <= b for a, b, _ in spared):
+        # Both lists are in order of their ends; from the last on, an exception spares what begins after it does.
+        first = len(folded) + 1
+        for start, end, weight in reversed(hits):
+            while spared and spared[-1][1] >= end:
+                first = min(first, spared.pop()[0])
+            if first > start:
                 total += weight
         return total / max(math.log2(len(words) + 2), len(words) / LONG_TEXT_WORDS)
 
@@ -100,48 +105,42 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def learn_lexicon(spark: SparkSession, labelled: DataFrame, max_rows: int = 10_000, max_stems: int = 5_000,
-                  evidence: float = 15.0) -> Lexicon:
+def _stems(batches):
+    for batch in (part for whole in batches for part in slices(whole, "text")):
+        found = [word_stems(text) for text in batch.column("text").to_pylist()]
+        toxic = np.repeat(batch.column("toxic").to_numpy(), [len(f) for f in found])
+        yield pa.RecordBatch.from_arrays([pa.array([s for f in found for s in f], pa.string()), pa.array(toxic, pa.int32())], ["stem", "toxic"])
+
+
+def learn_lexicon(spark: SparkSession, labelled: DataFrame, max_rows: int = 10_000, evidence: float = 15.0) -> Lexicon:
     """Learn stems and weights from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     At most ``max_rows`` texts are used, picked by a hash of their ids. A stem enters the
-    lexicon if more toxic texts have it than chance explains: its log-likelihood ratio
+    lexicon if three toxic texts have it, and more than chance explains: its log-likelihood ratio
     must reach ``evidence``. Of nested stems the strongest stays, the longer one in a tie.
-    Rows with a null label or text are left out. Without toxic or without clean rows the
+    Equal texts count once, with the label that most of them have, or in a tie the lowest
+    id's. Rows with a null label or text are left out. Without toxic or without clean rows the
     general lexicon is returned.
     """
-    sample = stored(spark, labelled.where("toxic is not null and text is not null").dropDuplicates(["text"])
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
+    label = F.when(F.avg("toxic") == 0.5, F.min_by("toxic", F.struct("doc_id", "toxic"))).otherwise(F.round(F.avg("toxic")))
+    texts = labelled.where("toxic is not null and text is not null").groupBy("text").agg(label.cast("int").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    sample = stored(spark, texts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows).select("text", "toxic"), "labelled")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return Lexicon()
     sample = sample.repartition(max(4, min(64, (bad + good) // 200)))
 
-    def stems(wanted=None):
-        def run(batches):
-            for batch in batches:
-                found = [s for text in batch.column("text").to_pylist() for s in (word_stems(text) if wanted is None else word_stems(text) & wanted)]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["stem"])
-        return run
-
-    counted = (sample.where("toxic = 1").select("text").mapInArrow(stems(), "stem string").groupBy("stem").count()
-               .where("count >= 3").orderBy(F.desc("count"), "stem").limit(20 * max_stems).collect())
-    toxic = {r["stem"]: r["count"] for r in counted}
-    clean = dict(map(tuple, sample.where("toxic = 0").select("text").mapInArrow(stems(set(toxic)), "stem string")
-                     .groupBy("stem").count().collect()))
-
-    ranked = []
-    for stem, a in toxic.items():
-        b, share = clean.get(stem, 0), bad / (bad + good)
-        ratio = 2 * (a * math.log(a / ((a + b) * share)) + (b * math.log(b / ((a + b) * (1 - share))) if b else 0))
-        weight = math.log((a + 0.5) / (bad + 1)) - math.log((b + 0.5) / (good + 1))
-        if ratio >= evidence and weight >= 2.5:
-            ranked.append((-ratio, -len(stem), stem, weight))
+    share = bad / (bad + good)
+    counted = sample.mapInArrow(_stems, "stem string, toxic int").groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+    ratio = F.expr(f"2 * (a * ln(a / ((a + b) * {share!r}D)) + if(b > 0, b * ln(b / ((a + b) * {(1 - share)!r}D)), 0))")
+    weight = F.expr(f"ln((a + 0.5D) / {bad + 1}) - ln((b + 0.5D) / {good + 1})")
+    telling = counted.where("a >= 3").select("stem", ratio.alias("ratio"), weight.alias("weight")).where(f"ratio >= {evidence} and weight >= 2.5").collect()
+    ranked = [(-round(r["ratio"], 9), -len(r["stem"]), r["stem"], r["weight"]) for r in telling]
     weights: dict[str, float] = {}
     begun: set[str] = set()  # every beginning of a stem that was taken
     for _, _, stem, weight in sorted(ranked):
-        if len(weights) < max_stems and stem not in begun and not any(stem[:k] in weights for k in STEM_LETTERS):
+        if stem not in begun and not any(stem[:k] in weights for k in STEM_LETTERS):
             weights[stem] = weight
             begun.update(stem[:k] for k in range(1, len(stem) + 1))
     for stem in INSULTS:
@@ -151,7 +150,7 @@ def learn_lexicon(spark: SparkSession, labelled: DataFrame, max_rows: int = 10_0
 
     def densities(batches):
         matcher = lexicon.matcher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             yield pa.RecordBatch.from_arrays([pa.array([lexicon.density(matcher, t) for t in batch.column("text").to_pylist()], pa.float64()),
                                               batch.column("toxic")], ["density", "toxic"])
 
@@ -171,7 +170,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
 
     def score(batches):
         matcher = lexicon.matcher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "body")):
             scores = [lexicon.probability(lexicon.density(matcher, t)) for t in batch.column("body").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores, pa.float64())], ["row", "toxicity"])
 
