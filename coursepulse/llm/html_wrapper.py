@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,9 @@ DESCRIBING = {"has", "have", "no", "not", "with", "without", "is", "hide", "show
 NEVER_BESIDE = {"html", "body", "main", "article"}
 BESIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "menu", "dialog", "alert"}
 
-DROPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
-TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+DROPPED = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "svg", "textarea")}
+TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*)")
+REST_OF_TAG = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -71,15 +73,49 @@ class Node:
         self.children: list[Node | str] = []
 
 
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Each tag's start and end, whether it closes, its name in lower case and its attributes.
+
+    Comments, scripts and the like count as one line break, with all they contain. The page is
+    read once, from left to right, whatever is left open in it.
+    """
+    at, last, quoted = 0, page.rfind(">"), True
+    while 0 <= (at := page.find("<", at)) < last:
+        name = TAG_NAME.match(page, at)
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            end = end + 3 if end >= 0 else len(page)
+            yield at, end, False, "br", ""
+        elif name:
+            whole = REST_OF_TAG.match(page, name.end()) if quoted else None
+            # Where a quotation mark stays open, the rest of the page is read without regard to them.
+            quoted = whole is not None
+            end = whole.end() if whole else page.find(">", name.end()) + 1
+            kind = name[2].lower()
+            if kind in DROPPED and not name[1]:
+                closed = DROPPED[kind].search(page, end)
+                end = closed.end() if closed else len(page)
+                yield at, end, False, "br", ""
+            else:
+                yield at, end, bool(name[1]), kind, page[name.end():end - 1]
+        elif page.startswith(("<!", "<?"), at):
+            end = page.find(">", at) + 1
+            yield at, end, False, "wbr", ""
+        else:
+            end = at + 1
+        at = end
+
+
 def parse(page: str | None) -> Node:
     """The page's tree of blocks. Unknown, unclosed and badly nested tags are tolerated.
 
     A block named like a side part isn't one if it holds the main element, or the page's
     only articles; comments and teasers are often articles too, next to the real one.
     """
-    page = DROPPED.sub(" ", page or "")
+    page = page or ""
     root = Node("page")
     stack, names, text, at = [root], [""], [], 0
+    opened = Counter()  # how many elements of each name are open
     named: set[Node] = set()  # beside by class or id alone
     outside, held = False, []  # is an article outside of all side parts; those inside named ones, with what holds them
 
@@ -90,33 +126,32 @@ def parse(page: str | None) -> Node:
                 stack[-1].children.append(block)
             text.clear()
 
-    for m in TAG.finditer(page):
-        if m.start() > at:
-            text.append(page[at:m.start()])
-        at = m.end()
-        if m[2] is None:
-            continue
-        name = m[2].lower()
+    for start, end, closes, name, attributes in tags(page):
+        if start > at:
+            text.append(page[at:start])
+        at = end
         if name in SPACES:
             text.append(" ")
             continue
-        marks = {a[1].lower(): (a[2] or a[3] or a[4] or "").lower() for a in ATTRIBUTE.finditer(m[3])} if m[3] and not m[1] else {}
+        marks = {} if closes else {a[1].lower(): (a[2] or a[3] or a[4] or "").lower() for a in ATTRIBUTE.finditer(attributes)}
         main = name == "main" or marks.get("role") == "main"
         by_name = bool(marks) and names_side_part(f"{marks.get('class', '')} {marks.get('id', '')}")
         by_kind = name in BESIDE_TAGS or marks.get("role") in BESIDE_ROLES
         beside = by_kind or (by_name and not main and name not in NEVER_BESIDE)
-        if name in INLINE and not beside and not (m[1] and name in names):
+        if name in INLINE and not beside and not (closes and opened[name]):
             continue
         flush()
-        if m[1]:
-            if name in names:
-                while names.pop() != name:
-                    stack.pop()
+        if closes:
+            while opened[name]:
                 stack.pop()
+                opened[names[-1]] -= 1
+                if names.pop() == name:
+                    break
         elif name not in EMPTY:
             if name in ("p", "li") and names[-1] == name:
-                names.pop()
+                opened[names.pop()] -= 1
                 stack.pop()
+            opened[name] += 1
             node = Node(f"{name}.{marks.get('class', '')}", beside, main or name == "article")
             if beside and not by_kind:
                 named.add(node)
@@ -186,48 +221,53 @@ def align(slots: list[Slot], children: list) -> list[tuple[int, int]]:
 
 def learn(slot: Slot, node: Node) -> None:
     """Align a page with the template; what finds no match becomes a new slot at the end."""
-    matched = dict((j, i) for i, j in align(slot.children, node.children))
-    for j, child in enumerate(node.children):
-        if j in matched:
-            at = slot.children[matched[j]]
-        else:
-            at = Slot(_label(child))
-            slot.children.append(at)
-        if isinstance(child, str):
-            at.texts[hash(child)] += 1
-        else:
-            learn(at, child)
-
-
-def _has_article(node: Node) -> bool:
-    return any(not isinstance(c, str) and not c.beside and (c.article or _has_article(c)) for c in node.children)
-
-
-def blocks(node: Node, slot: Slot | None, pages: int, inside: bool) -> list[str]:
-    """The article's blocks in page order. Template text and what stands beside the article is left out."""
-    matched = dict((j, i) for i, j in align(slot.children, node.children)) if slot else {}
-    out = []
-    for j, child in enumerate(node.children):
-        at = slot.children[matched[j]] if j in matched else None
-        if isinstance(child, str):
-            constant = at and pages >= CONSTANT_PAGES and at.texts[hash(child)] >= CONSTANT_SHARE * pages
-            if inside and not constant:
-                out.append(child)
-        elif not child.beside:
-            out += blocks(child, at, pages, inside or child.article)
-        elif inside and child.label.startswith("header."):
-            out += [x for c in child.children if not isinstance(c, str) and c.label[:2] in ("h1", "h2", "h3") for x in blocks(c, None, 0, True)]
-    return out
-
-
-def _texts(node: Node) -> list[str]:
-    """All texts of a page but those beside the article, in page order."""
-    out = []
-    for child in node.children:
-        if isinstance(child, str):
-            out.append(child)
-        elif not child.beside:
-            out += _texts(child)
+    open_ = [(slot, node)]
+    while open_:
+        slot, node = open_.pop()
+        matched = dict((j, i) for i, j in align(slot.children, node.children))
+        for j, child in enumerate(node.children):
+            if j in matched:
+                at = slot.children[matched[j]]
+            else:
+                at = Slot(_label(child))
+                slot.children.append(at)
+            if isinstance(child, str):
+                at.texts[hash(child)] += 1
+            else:
+                open_.append((at, child))
+
+
+def _nodes(tree: Node) -> Iterator[Node | str]:
+    """A page's blocks and texts in page order, without what stands beside the article."""
+    open_ = [tree]
+    while open_:
+        node = open_.pop()
+        if isinstance(node, str) or not node.beside:
+            yield node
+            open_ += [] if isinstance(node, str) else reversed(node.children)
+
+
+def blocks(tree: Node, template: Slot, pages: int) -> list[str]:
+    """The article's blocks in page order, without what stands beside the article.
+
+    All text inside the page's article elements belongs to it, even if every page of the host has it, such
+    as a heading or an author's name. Without such an element, it is the text outside the template.
+    """
+    found = not any(isinstance(n, Node) and n.article for n in _nodes(tree))
+    by_template = found and pages >= CONSTANT_PAGES
+    out, open_ = [], [(tree, template if by_template else None, found)]
+    while open_:
+        node, slot, inside = open_.pop()
+        if isinstance(node, str):
+            if inside and not (slot and slot.texts[hash(node)] >= CONSTANT_SHARE * pages):
+                out.append(node)
+        elif not node.beside:
+            matched = dict((j, i) for i, j in align(slot.children, node.children)) if slot else {}
+            open_ += reversed([(child, slot.children[matched[j]] if j in matched else None, inside or node.article)
+                               for j, child in enumerate(node.children)])
+        elif inside and node.label.startswith("header."):
+            headings = [c for c in node.children if not isinstance(c, str) and c.label[:2] in ("h1", "h2", "h3")]
+            open_ += reversed([(child, None, True) for heading in headings for child in heading.children])
     return out
 
 
@@ -238,10 +278,10 @@ def extract_group(pages: list[str | None]) -> list[str]:
     the template, so copies of a page don't make its article look constant.
     """
     trees, template = [parse(p) for p in pages], Slot("page")
-    different = {"\n".join(_texts(tree)): tree for tree in trees}
+    different = {"\n".join(n for n in _nodes(tree) if isinstance(n, str)): tree for tree in trees}
     for tree in different.values():
         learn(template, tree)
-    return ["\n\n".join(blocks(t, template, len(different), not _has_article(t))) for t in trees]
+    return ["\n\n".join(blocks(t, template, len(different))) for t in trees]
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
