@@ -20,6 +20,7 @@ ACCESS_KEY, HEX_RUN = "AKIA[A-Z0-9]{12,}", "[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+MATCHES_AT_ONCE = 256
 # Least bits a character in some window of 20, by character class.
 MIN_ENTROPY = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Za-z0-9]+$", 3.6), ("", 3.8))
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|your[_-]?(api|key|token|secret)|x{6,}|0{8,}|1234567890|abcdefghij|"
@@ -31,41 +32,51 @@ def match_spans(text: Column, pattern: str, kind: int) -> Column:
 
     The text between the matches gives their places.
     """
-    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)").alias("found"))
+    spans = "array<struct<start:int,kind:int,end:int,value:string>>"
+    none, no_lists = F.expr(f"cast(array() as {spans})"), F.expr(f"cast(array() as array<{spans}>)")
+    state_of = lambda at, found: F.struct(at.alias("at"), found.alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return state_of(end, F.concat(state["found"], F.array(span)))
+
+    # A list is copied when it grows, so matches are gathered in short lists first.
+    def add_list(state: Column, some: Column) -> Column:
+        return let(F.aggregate(some, state_of(state["at"], none), add),
+                   lambda s: state_of(s["at"], F.concat(state["found"], F.array(s["found"]))))
+
+    def gather(pairs: Column) -> Column:
+        lists = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / MATCHES_AT_ONCE).cast("int")),
+                            lambda i: F.slice(pairs, i * MATCHES_AT_ONCE + 1, F.lit(MATCHES_AT_ONCE)))
+        return F.flatten(F.aggregate(lists, state_of(F.lit(0), no_lists), add_list, lambda s: s["found"]))
 
     pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    found = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), first, add, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(first["found"])
+    return F.when(text.rlike(pattern), let(F.filter(pairs, lambda p: p["value"].isNotNull()), gather)).otherwise(none)
 
 
 def peak_entropy(value: Column) -> Column:
     """The highest Shannon entropy, in bits a character, of any 20 characters in a row."""
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
-    count = lambda window, char: F.length(window) - F.length(F.replace(window, char, F.lit("")))
+    count = lambda window, char: F.size(F.filter(window, lambda c: c == char))
 
     def of(s: Column) -> Column:
-        head = F.substring(s, 1, WINDOW)
-        letters = F.array_distinct(F.split(head, ""))
-        total = F.aggregate(letters, F.lit(0.0), lambda n, c: n + F.when(c == "", 0.0).otherwise(terms[count(head, c)]))
+        head = F.slice(s, 1, WINDOW)
+        total = F.aggregate(F.array_distinct(head), F.lit(0.0), lambda n, c: n + terms[count(head, c)])
 
         def slide(state: Column, i: Column) -> Column:
-            window, out, new = F.substr(s, i, F.lit(WINDOW)), F.substr(s, i, F.lit(1)), F.substr(s, i + WINDOW, F.lit(1))
+            window, out, new = F.slice(s, i, F.lit(WINDOW)), F.get(s, i - 1), F.get(s, i + WINDOW - 1)
             left = count(window, out)
             stay = count(window, new) - F.when(new == out, 1).otherwise(0)
             now = state["sum"] - terms[left] + terms[left - 1] + terms[stay + 1] - terms[stay]
             return F.struct(now.alias("sum"), F.least(state["low"], now).alias("low"))
 
-        steps = F.when(F.length(s) > WINDOW, F.sequence(F.lit(1), F.length(s) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        steps = F.when(F.size(s) > WINDOW, F.sequence(F.lit(1), F.size(s) - WINDOW)).otherwise(F.array().cast("array<int>"))
         low = let(total, lambda t: F.aggregate(steps, F.struct(t.alias("sum"), t.alias("low")), slide, lambda x: x["low"]))
         return F.lit(math.log2(WINDOW)) - low / WINDOW
-    return let(value, of)
+    return let(F.array_remove(F.split(value, ""), ""), of)
 
 
 def looks_random(value: Column) -> Column:
