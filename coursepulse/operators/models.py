@@ -3,8 +3,8 @@ importance helpers.
 
 Settings follow the classic single-machine defaults the task definitions use:
 L2 logistic regression with C = 1 (regParam = 1 / n_train on already scaled
-features), 200-tree forests, 100-stage depth-3 boosting at rate 0.1, ordinary
-least squares and k-means with restarts.
+features), 200-tree forests, 100-stage depth-3 boosting at rate 0.1 and ordinary
+least squares.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.operators.boosting import BoostedTrees
 from coursepulse.operators.least_squares import LeastSquares
 
 DEFAULT_SEED = 42
@@ -77,8 +77,7 @@ def make_regressor(name: str, settings: ModelSettings, label: str = "label",
             seed=settings.seed, maxMemoryInMB=settings.forest_memory_mb, cacheNodeIds=True,
             checkpointInterval=10, **common)
     if name == "gradient_boosting":
-        return GBTRegressor(maxIter=settings.boosting_stages, maxDepth=3, stepSize=0.1,
-                            lossType="squared", seed=settings.seed, maxBins=64, **common)
+        return BoostedTrees(label, features, stages=settings.boosting_stages, seed=settings.seed)
     raise KeyError(name)
 
 
@@ -123,25 +122,3 @@ def importances(model, names: list[str]) -> list[tuple[str, float]]:
     else:
         return []
     return [(n, float(v)) for n, v in zip(names, vals)]
-
-
-@dataclass(frozen=True)
-class KMeansFit:
-    k: int
-    model: object
-    inertia: float
-    seed: int
-
-
-def best_kmeans(df: DataFrame, k: int, restarts: int = 10, seed: int = DEFAULT_SEED,
-                features: str = "features", max_iter: int = 300) -> KMeansFit:
-    """Best of ``restarts`` seeded k-means fits by inertia, each run to convergence."""
-    best = None
-    for r in range(restarts):
-        km = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed + r, featuresCol=features,
-                    initMode="k-means||", distanceMeasure="euclidean")
-        model = km.fit(df)
-        cost = model.summary.trainingCost
-        if best is None or cost < best.inertia:
-            best = KMeansFit(k, model, cost, seed + r)
-    return best

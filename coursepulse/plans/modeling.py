@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from coursepulse.operators import features as fe
 from coursepulse.operators import metrics as mx
 from coursepulse.operators import models as md
-from coursepulse.operators.silhouette import silhouette
+from coursepulse.operators.kmeans import fit_kmeans
+from coursepulse.operators.silhouette import silhouettes
 from coursepulse.plans.enrolment import materialized_analytic_table as analytic_table
 from coursepulse.plans.enrolment import research_table as research_rows
 from coursepulse.schemas import (BINARY_CLASS_NAMES, CATEGORICAL_FEATURES, K,
@@ -196,14 +197,12 @@ def _enrolment_matrix(spark: SparkSession, base: str, scored_only: bool = False)
     return matrix_of(analytic_table(spark, base), scored_only)
 
 
-def binary_task(spark, base, settings=md.ModelSettings(), table=None) -> TaskResult:
-    table = analytic_table(spark, base) if table is None else table
-    return classify(matrix_of(table), "target_bin", TASK_BINARY, K, settings)
+def binary_task(spark, base, settings=md.ModelSettings(), matrix: Matrix | None = None) -> TaskResult:
+    return classify(matrix or _enrolment_matrix(spark, base), "target_bin", TASK_BINARY, K, settings)
 
 
-def ordinal_task(spark, base, settings=md.ModelSettings(), table=None) -> TaskResult:
-    table = analytic_table(spark, base) if table is None else table
-    return classify(matrix_of(table), "target_ord", TASK_ORDINAL, K, settings)
+def ordinal_task(spark, base, settings=md.ModelSettings(), matrix: Matrix | None = None) -> TaskResult:
+    return classify(matrix or _enrolment_matrix(spark, base), "target_ord", TASK_ORDINAL, K, settings)
 
 
 def regression_task(spark, base, settings=md.ModelSettings(), table=None) -> TaskResult:
@@ -359,43 +358,34 @@ def score_enrolments(spark: SparkSession, base: str, modelo: str = "logistic_reg
 
 # --- clustering ----------------------------------------------------------------------------
 
-def _centre_distance(centres) -> F.Column:
-    arr = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    own = F.element_at(arr, F.col("cluster") + 1)
-    sq = F.zip_with(F.col("x"), own, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def kmeans_assignments(spark: SparkSession, base: str, k: int = 3, restarts: int = 10
                        ) -> DataFrame:
     """Segment of every labelled enrolment and its distance to the segment centre."""
     matrix = _enrolment_matrix(spark, base)
     rows = _training_copy(matrix.rows.select(*K, "features"))
-    fit = md.best_kmeans(rows, k, restarts)
-    assigned = fit.model.transform(rows).withColumn("cluster", F.col("prediction").cast("int"))
-    assigned = assigned.withColumn("x", vector_to_array("features"))
-    return assigned.select(*K, "cluster",
-                           _centre_distance(fit.model.clusterCenters()).alias("distance"))
+    return fit_kmeans(rows, [k], restarts)[k].assign(rows).select(*K, "cluster", "distance")
 
 
 def cluster_sweep_result(spark: SparkSession, base: str, ks=(2, 3, 4), restarts: int = 10,
-                         n_anchors: int | None = None, table: DataFrame | None = None):
-    """k-means for each k on all scaled rows: inertia, silhouette and assignments."""
-    matrix = matrix_of(analytic_table(spark, base) if table is None else table)
+                         n_anchors: int | None = None, matrix: Matrix | None = None):
+    """k-means for each k on all scaled rows: inertia, silhouette and assignments.
+
+    All starts of all k take their steps together, and all k share the silhouettes' distances.
+    """
+    matrix = matrix or _enrolment_matrix(spark, base)
     rows = _training_copy(matrix.rows.select(*K, "features")
                           .withColumn("row_id", F.xxhash64(*[F.col(c) for c in K])))
-    out, assignments = [], {}
-    for k in ks:
-        fit = md.best_kmeans(rows, k, restarts)
-        assigned = fit.model.transform(rows).select(
-            *K, "row_id", vector_to_array("features").alias("x"),
-            F.col("prediction").cast("int").alias("cluster"))
-        assigned = _cut(assigned)
-        assignments[k] = assigned
-        sil = silhouette(assigned, "x", "cluster", "row_id", n_anchors).first()["silhouette"]
-        out.append((k, f"k={k}", float(fit.inertia), sil))
-    table = spark.createDataFrame(out, "k int, modelo string, inertia double, silhouette double")
-    return table, assignments
+    fits = fit_kmeans(rows, list(ks), restarts)
+    assigned = rows.withColumn("x", vector_to_array("features"))
+    for k, fit in fits.items():
+        assigned = fit.assign(assigned, f"k{k}", "distance")
+    assigned = _cut(assigned.select(*K, "row_id", "x", *[f"k{k}" for k in ks]))
+    rows.unpersist()
+    scores = {r["clustering"]: r["silhouette"]
+              for r in silhouettes(assigned, "x", [f"k{k}" for k in ks], "row_id", n_anchors).collect()}
+    table = spark.createDataFrame([(k, f"k={k}", fits[k].inertia, scores[f"k{k}"]) for k in ks],
+                                  "k int, modelo string, inertia double, silhouette double")
+    return table, {k: assigned.select(*K, "row_id", "x", F.col(f"k{k}").alias("cluster")) for k in ks}
 
 
 def cluster_sweep(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

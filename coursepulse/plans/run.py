@@ -8,7 +8,9 @@ folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from coursepulse.operators import stats
 from coursepulse.plans import modeling as mo
 from coursepulse.plans.enrolment import ENROLMENT_SOURCES
 from coursepulse.schemas import PROFILED_COLUMNS
-from coursepulse.session import scratch_path
+from coursepulse.session import has_path, scratch_path
 from coursepulse.sources import sinks
 from coursepulse.sources.tables import read_table
 
@@ -101,8 +103,50 @@ def _r4(v):
     return None if v is None else round(float(v), 4)
 
 
-def _summary(table, null_audit, tasks, clusters, eda_tables) -> dict:
-    describe, moments, counts = eda_tables
+class Results:
+    """The results of one run below its folder, each made once.
+
+    Spark marks a folder when all of it is written. A run that broke off can be started
+    again with the same folder: what is marked is read back, the rest is made. A folder
+    belongs to one source and one set of settings.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: str):
+        self.spark, self.folder = spark, folder
+        about = f"{folder}/settings"
+        if not has_path(spark, f"{about}/_SUCCESS"):
+            spark.createDataFrame([(settings,)], "value string").coalesce(1).write.mode("overwrite").text(about)
+        elif spark.read.text(about, wholetext=True).first()[0].strip() != settings:
+            raise ValueError(f"{folder} holds the results of a run with other settings")
+
+    def once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if not has_path(self.spark, f"{path}/_SUCCESS"):
+            make().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def task(self, tarea: str, train: Callable[[], mo.TaskResult]) -> mo.TaskResult:
+        """A trained task without its models; its metrics are written last."""
+        folder = f"tasks/{mo.TASK_FOLDERS[tarea]}"
+        trained = cache(train)
+        parts = {}
+        if not has_path(self.spark, f"{self.folder}/{folder}/metrics/_SUCCESS"):
+            for part in ("predictions", "importances", "confusion"):
+                if getattr(trained(), part) is not None:
+                    getattr(trained(), part).write.mode("overwrite").parquet(f"{self.folder}/{folder}/{part}")
+        metrics = self.once(f"{folder}/metrics", lambda: trained().metrics)
+        for part in ("predictions", "importances", "confusion"):
+            path = f"{self.folder}/{folder}/{part}"
+            parts[part] = self.spark.read.parquet(path) if has_path(self.spark, path) else None
+        sizes = metrics.select("n_train", "n_test").first()
+        return mo.TaskResult(tarea, metrics, n_train=sizes["n_train"], n_test=sizes["n_test"], **parts)
+
+
+def _summary(table, null_audit, tasks, clusters, eda) -> dict:
+    known = {(r["section"], r["item"], r["metric"]): r["value"]
+             for r in eda.where(F.col("section").isin("describe", "moments", "outcome_counts")).collect()}
+    moment = lambda name: {c: _r4(known["moments", c, name]) for c in PROFILED_COLUMNS}
+    counts = {item: int(n) for (section, item, _), n in known.items() if section == "outcome_counts"}
     results = {}
     for t in tasks:
         rows = t.metrics.collect()
@@ -120,12 +164,11 @@ def _summary(table, null_audit, tasks, clusters, eda_tables) -> dict:
     return {
         "eda": {
             "n_filas": table.count(),
-            "distribucion_final_result": {r["value"]: r["n"] for r in counts.collect()},
+            "distribucion_final_result": dict(sorted(counts.items(), key=lambda x: (-x[1], x[0]))),
             "missing_imputados": {r["feature"]: r["n_null"] for r in null_audit.collect()},
-            "describe": {r["column_name"]: {label: _r4(r[k]) for k, label in DESCRIBE_KEYS}
-                         for r in describe.collect()},
-            "kurtosis": {r["column_name"]: _r4(r["kurtosis"]) for r in moments.collect()},
-            "skew": {r["column_name"]: _r4(r["skew"]) for r in moments.collect()},
+            "describe": {c: {label: _r4(known["describe", c, k]) for k, label in DESCRIBE_KEYS} for c in PROFILED_COLUMNS},
+            "kurtosis": moment("kurtosis"),
+            "skew": moment("skew"),
         },
         "resultados": results,
     }
@@ -133,19 +176,26 @@ def _summary(table, null_audit, tasks, clusters, eda_tables) -> dict:
 
 def full_run_output(spark: SparkSession, base: str, out_root: str | None = None,
                     settings=None) -> RunOutput:
+    """All results below ``out_root``; those that an earlier, broken run finished there are kept."""
     settings = settings or mo.md.ModelSettings()
     out = out_root or scratch_path(spark, "full-run")
+    results = Results(spark, out, f"{base} {settings}")
     bundle = en.analytic_table(*[read_table(spark, base, n) for n in ENROLMENT_SOURCES])
-    bundle.table.write.mode("overwrite").parquet(f"{out}/analytic_table")
-    table = spark.read.parquet(f"{out}/analytic_table")
-    null_audit = bundle.null_audit
-    eda = eda_report_of(table)
-    eda.write.mode("overwrite").parquet(f"{out}/eda_report")
-    tasks = [mo.binary_task(spark, base, settings, table),
-             mo.ordinal_task(spark, base, settings, table),
-             mo.regression_task(spark, base, settings, table),
-             mo.research_task(spark, base, settings)]
-    clusters, _ = mo.cluster_sweep_result(spark, base, table=table)
+    table = results.once("analytic_table", lambda: bundle.table)
+    null_audit = results.once("null_audit", lambda: bundle.null_audit)
+    eda = results.once("eda_report", lambda: eda_report_of(table))
+
+    @cache
+    def matrix() -> mo.Matrix:
+        """The features of all enrolments, which classification and clustering share."""
+        fitted = mo.matrix_of(table)
+        return mo.Matrix(results.once("feature_matrix", lambda: fitted.rows), fitted.fitted)
+
+    tasks = [results.task(mo.TASK_BINARY, lambda: mo.binary_task(spark, base, settings, matrix())),
+             results.task(mo.TASK_ORDINAL, lambda: mo.ordinal_task(spark, base, settings, matrix())),
+             results.task(mo.TASK_REGRESSION, lambda: mo.regression_task(spark, base, settings, table)),
+             results.task(mo.TASK_RESEARCH, lambda: mo.research_task(spark, base, settings))]
+    clusters = results.once("clusters", lambda: mo.cluster_sweep_result(spark, base, matrix=matrix())[0]).orderBy("k")
     sweep = clusters.select(F.lit("kmeans").alias("tarea"), "modelo", "silhouette")
     report = rp.union_all([task_report(t) for t in tasks] +
                           [rp.metrics_long(sweep, ["silhouette"], "kmeans")])
@@ -154,11 +204,8 @@ def full_run_output(spark: SparkSession, base: str, out_root: str | None = None,
     preds = sinks.write_predictions(
         spark, {folders[t.tarea]: t.predictions for t in tasks}, f"{out}/predictions",
         {folders[t.tarea]: [*mo.K, "guid_student_id"] for t in tasks})
-    eda_tables = (stats.describe(table, PROFILED_COLUMNS),
-                  stats.skew_kurtosis(table, PROFILED_COLUMNS),
-                  stats.value_counts(table, "final_result"))
-    summary = sinks.write_summary_json(spark, _summary(table, null_audit, tasks, clusters,
-                                                       eda_tables), f"{out}/resumen_resultados")
+    summary = sinks.write_summary_json(spark, _summary(table, null_audit, tasks, clusters, eda),
+                                       f"{out}/resumen_resultados")
     return RunOutput(out, table, eda, tasks, clusters, report, preds, summary)
 
 
@@ -172,8 +219,9 @@ def write_predictions(spark: SparkSession, base: str) -> DataFrame:
     settings = mo.md.ModelSettings()
     from coursepulse.plans.enrolment import materialized_analytic_table as analytic_table
     table = analytic_table(spark, base)
-    tasks = [mo.binary_task(spark, base, settings, table),
-             mo.ordinal_task(spark, base, settings, table),
+    matrix = mo.matrix_of(table)
+    tasks = [mo.binary_task(spark, base, settings, matrix),
+             mo.ordinal_task(spark, base, settings, matrix),
              mo.regression_task(spark, base, settings, table),
              mo.research_task(spark, base, settings)]
     folders = mo.TASK_FOLDERS

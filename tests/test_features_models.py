@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators import features as fe
 from coursepulse.operators import models as md
+from coursepulse.operators.kmeans import fit_kmeans
 
 
 def test_published_stratified_sizes():
@@ -122,14 +123,13 @@ def test_kmeans_recovers_blobs(spark):
     x = np.vstack([rng.normal(c, 0.3, (60, 2)) for c in [(0, 0), (5, 5), (0, 6)]])
     df = spark.createDataFrame([([float(a), float(b)],) for a, b in x], "x array<double>") \
         .withColumn("features", array_to_vector("x")).cache()
-    fit = md.best_kmeans(df, 3, restarts=3)
-    assigned = fit.model.transform(df).withColumn("v", vector_to_array("features"))
-    sizes = sorted(r["count"] for r in assigned.groupBy("prediction").count().collect())
+    fit = fit_kmeans(df, [3], starts=3)[3]
+    assigned = fit.assign(df).withColumn("v", vector_to_array("features"))
+    sizes = sorted(r["count"] for r in assigned.groupBy("cluster").count().collect())
     assert sizes == [60, 60, 60]
-    centres = fit.model.clusterCenters()
-    for r in assigned.groupBy("prediction").agg(F.avg(F.col("v")[0]).alias("m0"),
-                                                  F.avg(F.col("v")[1]).alias("m1")).collect():
-        assert np.allclose(centres[r.prediction], [r.m0, r.m1], atol=1e-9)
+    for r in assigned.groupBy("cluster").agg(F.avg(F.col("v")[0]).alias("m0"),
+                                             F.avg(F.col("v")[1]).alias("m1")).collect():
+        assert np.allclose(fit.centres[r.cluster], [r.m0, r.m1], atol=1e-9)
 
 
 from hypothesis import given, settings as hsettings, strategies as st
