@@ -31,7 +31,9 @@ from coursepulse.llm.storage import stored
 # Splits of byte-level models: contractions, letters, digits and others with the space before them.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS = "a_ids array<int>, a_ends array<boolean>, b_ids array<int>, b_ends array<boolean>"
-PENDING_PAIRS = 2_000_000
+PENDING_PAIRS = 500_000
+# Rows that travel to Python at once: a row has thousands of tokens, and Spark's own limit counts rows alone.
+BATCH_ROWS, BATCH_SETTING = 500, "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class ByteLevelTokenizer:
@@ -209,7 +211,11 @@ def align_tokens(spark: SparkSession, docs: DataFrame, a_model: str | None = Non
     such places, as ``a1,a2|b1;a3|b2,b3``. Columns of ``docs`` with these names are replaced. A
     null or empty text, and one that either model can't give back byte by byte, has no tokens.
     An empty table gives an empty result.
+
+    The session's Arrow batches are limited to ``BATCH_ROWS`` rows from then on, unless they are smaller.
     """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     folder = os.environ.get("TOKENIZER_DIR", "")
     with open(a_model or os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
         a_file = f.read()
