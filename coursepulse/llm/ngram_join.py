@@ -29,7 +29,7 @@ from coursepulse.llm.components import connected_components
 from coursepulse.llm.near_dedup import shingle_hashes
 from coursepulse.llm.storage import stored
 
-RARE = 64  # holders of an n-gram up to which all pairs that share it are counted
+PROFILE = 64  # classes in which a set's n-grams are counted
 FRAGMENT_BITS = 3  # eight fragments
 BITMAP_BITS = 1 << 27  # 16 MB; beyond some hundred million near documents, more sets are cut than are needed
 FIRST = 2  # how many of them decide whether a document may be similar to any other
@@ -116,25 +116,22 @@ def _pairs_between(spark: SparkSession, segments: DataFrame, documents: DataFram
     then the others, rarest first. From the first n-gram that a pair shares, both documents must have
     as many left as they need to share: t of either's n, and t / (1 + t) of both together.
 
-    A family of copies with a few edits each meets at the edits that some have in common. So what a pair
-    shares of the n-grams with at most ``RARE`` holders is counted, and it must make up
-    for what both have of the others.
+    Copies with a few edits each meet at the edits that some have in common. So each set's n-grams are
+    also counted by ``PROFILE`` classes of their hashes: in no class can a pair share more than the lower count.
     """
     grams = segments.join(documents, "id").select("id", "row", "part", "n", F.explode("grams").alias("gram"))
     common = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("part").alias("low"), F.max("part").alias("high"))
               .where("low < high").select("gram", "holders"))
     own = Window.partitionBy("row")
     left = F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "gram")) + 1
-    keys = grams.join(common, "gram").withColumn("left", left).withColumn("rare", F.col("holders") <= RARE)
-    keys = keys.withColumn("frequent", F.count_if(~F.col("rare")).over(own)).where(f"rare or 100 * left >= {threshold} * n")
-    keys = stored(spark, keys.select("gram", "id", "row", "part", "n", "left", "rare", "frequent"), "rare-grams")
-    needed = f"{threshold} * (x.n + y.n)"
-    met = keys.alias("x").join(keys.alias("y"), F.expr(
-        f"x.gram = y.gram and x.part <> y.part and x.id > y.id and (x.rare or {100 + threshold} * least(x.left, y.left) >= {needed})"))
-    pairs = met.groupBy(F.col("x.id").alias("u"), F.col("y.id").alias("v"), "x.row", "y.row").agg(
-        F.max(F.expr(f"{100 + threshold} * least(x.left, y.left) >= {needed}")).alias("enough_left"),
-        F.max(F.expr(f"{needed} - {100 + threshold} * least(x.frequent, y.frequent)")).alias("missing"), F.count_if("x.rare").alias("rare"))
-    return pairs.where(f"enough_left and {100 + threshold} * rare >= missing").select("u", "v").distinct()
+    profile = F.array(*[F.count_if(F.pmod("gram", F.lit(PROFILE)) == i) for i in range(PROFILE)])
+    keys = grams.join(common, "gram").withColumn("left", left).where(f"100 * left >= {threshold} * n")
+    keys = keys.join(grams.groupBy("row").agg(profile.alias("profile")), "row")
+    keys = stored(spark, keys.select("gram", "id", "part", "n", "left", "profile"), "rare-grams")
+    enough = " and ".join(f"{100 + threshold} * {most} >= {threshold} * (x.n + y.n)" for most in (
+        "least(x.left, y.left)", "aggregate(zip_with(x.profile, y.profile, (a, b) -> least(a, b)), 0L, (s, a) -> s + a)"))
+    return (keys.alias("x").join(keys.alias("y"), F.expr(f"x.gram = y.gram and x.part <> y.part and x.id > y.id and {enough}"))
+            .select(F.col("x.id").alias("u"), F.col("y.id").alias("v")).distinct())
 
 
 def overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
