@@ -81,6 +81,12 @@ def has_path(spark: SparkSession, path: str) -> bool:
     return store.exists(where)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that name the folders below ``path`` whose write has finished."""
+    where, store = _hadoop_path(spark, f"{path}/*/_SUCCESS")
+    return [int(found.getPath().getParent().getName()) for found in store.globStatus(where) or []]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written itself."""
     where, store = _hadoop_path(spark, path)

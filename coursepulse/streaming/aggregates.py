@@ -8,10 +8,10 @@ watermark is set, so late rows are never dropped.
 
 Progress lives in checkpoint folders, so a stopped job resumes where it was.
 Queries run in update mode: each micro-batch emits only the keys whose
-aggregates changed, with their full current values from the state store, and a
-keyed merge sink rewrites just the hash buckets holding those keys. The merged
-buckets are first staged under the batch id; a batch replayed after a failure
-reuses its staged buckets, so a restart neither loses nor double counts rows.
+aggregates changed, with their full current values from the state store. These
+are appended under the batch's number, and the last row of each key counts when
+the table is read. A batch replayed after a failure replaces its own rows, so a
+restart neither loses nor double counts any.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.schemas import ASSESSMENTS, K, STUDENT_ASSESSMENT, STUDENT_VLE, VLE_CLICKSTREAM
-from coursepulse.session import delete_path, has_path
 from coursepulse.sources.tables import read_table
+from coursepulse.streaming.batches import BatchTable, latest_by
 
 
 def stream_path(base: str, name: str) -> str:
@@ -40,51 +40,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-class KeyedMergeSink:
-    """Result table updated in place by key, one hash bucket at a time.
-
-    The table lives in ``<path>/table`` partitioned by ``bucket``. For a batch,
-    the touched buckets are merged (current rows of other keys plus the batch's
-    rows) into ``<path>/staging/batch=<id>``, then copied over those buckets with
-    dynamic partition overwrite. Staging first means the table is only ever
-    overwritten from complete, stored data, and a replayed batch finds its
-    staged buckets and repeats only the copy.
-    """
-
-    def __init__(self, path: str, keys: list[str], n_buckets: int = 64):
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.n_buckets = n_buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged_path = f"{self.path}/staging/batch={batch_id}"
-        if not has_path(spark, f"{staged_path}/_SUCCESS"):  # a write that broke off has none
-            updates = batch.withColumn("bucket", self._bucket())
-            touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            table = f"{self.path}/table"
-            # Only a missing table counts as empty; if reading it fails, so does the batch.
-            current = spark.read.schema(updates.schema).parquet(table) if has_path(spark, table) else None
-            merged = updates
-            if current is not None:
-                changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
-                same = [current[k].eqNullSafe(changed[f"_u_{k}"]) for k in self.keys]
-                kept = current.where(F.col("bucket").isin(*touched)).join(changed, same, "left_anti")
-                merged = kept.unionByName(updates)
-            merged.write.mode("overwrite").parquet(staged_path)
-        spark.read.parquet(staged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(f"{self.path}/table")
-        delete_path(spark, staged_path)  # staged by this sink; a replay stages it again
-
-    def latest(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/table").drop("bucket")
-
-
 @dataclass
 class StreamPart:
     """One streaming query: its result frame, its key, and where it keeps state and output."""
@@ -93,8 +48,8 @@ class StreamPart:
     folder: str
     keys: list
 
-    def sink(self) -> KeyedMergeSink:
-        return KeyedMergeSink(f"{self.folder}/{self.name}", list(self.keys))
+    def sink(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/{self.name}", self.frame.schema, latest_by(list(self.keys)))
 
     def start(self, available_now: bool = True, trigger_seconds: int | None = None):
         sink = self.sink()
@@ -108,7 +63,7 @@ class StreamPart:
         return writer.start()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.sink().latest(spark)
+        return self.sink().rows(spark).drop("batch")
 
 
 def run_until_caught_up(parts: list[StreamPart]) -> None:

@@ -1,125 +1,97 @@
 """Incremental upkeep of the analytic table as click and submission batches land.
 
-Layout below one root folder, every table partitioned by a hash bucket of the
-enrolment key:
+Below one root folder lie
 
 * ``spine``: the fixed labelled enrolments with their registration day;
-* ``partials``: per batch, the batch's click and score partial aggregates, in
-  partitions (bucket, batch). A replayed batch overwrites its own partitions;
-* ``target``: the analytic rows. A batch recomputes only the buckets it
-  touches, from the spine and all partials of those buckets, and replaces just
-  those partitions (dynamic partition overwrite);
-* ``ledger``: one marker per merged batch.
-
-Because the target of a bucket is a pure function of the partials stored for
-it, applying a batch twice, or resuming after a failure at any step, gives the
-same table. Distinct sites per enrolment stay exact: partials keep
-(enrolment, site) pairs, and the recount spans every batch of the bucket.
+* ``clicks`` and ``scores``: what each batch adds, as sums per enrolment and site, and per
+  enrolment. A batch costs what it holds, whatever the history; sums of many
+  batches are added up now and then;
+* ``ledger``: one marker per finished batch.
+
+The table is the spine joined with the sums of all finished batches. So a batch applied twice,
+or again after it broke off at any step, gives the same table. Distinct sites per
+enrolment stay exact, since the sums keep (enrolment, site) pairs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coursepulse.operators.enrolment import (clean_enrolments, matched_submissions,
                                              registration_days)
 from coursepulse.schemas import K
 from coursepulse.session import has_path
+from coursepulse.streaming.batches import BatchTable
 
 OUTPUT_COLUMNS = [*K, "vle_total_clics", "vle_interacciones", "vle_sitios", "score_medio",
                   "n_evaluaciones", "n_banked", "date_registration", "target_bin", "target_ord"]
 
-# Declared, since a batch may bring no clicks or no submissions and so write no file.
 _KEY = "id_student bigint, code_module string, code_presentation string"
-SCHEMAS = {
-    "click_partials": f"{_KEY}, id_site bigint, clicks bigint, rows bigint, bucket int, batch int",
-    "score_partials": f"{_KEY}, score_sum double, score_n bigint, rows bigint, banked bigint, bucket int, batch int",
-}
+CLICKS = f"{_KEY}, id_site bigint, clicks bigint, rows bigint"
+SCORES = f"{_KEY}, score_sum double, score_n bigint, rows bigint, banked bigint"
 
 
-def bucket_of(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in K]), F.lit(n_buckets)).cast("int")
+def _sums_by(keys: list[str]):
+    def merge(rows: DataFrame) -> DataFrame:
+        summed = [F.sum(c).alias(c) for c in rows.columns if c not in [*keys, "batch"]]
+        return rows.groupBy(*keys).agg(*summed, F.max("batch").alias("batch"))
+    return merge
 
 
 class AnalyticTableUpsert:
     """Merge click and submission batches into the analytic table by enrolment key."""
 
     def __init__(self, spark: SparkSession, root: str, student_info: DataFrame,
-                 student_registration: DataFrame, assessments: DataFrame, n_buckets: int = 64):
+                 student_registration: DataFrame, assessments: DataFrame, merge_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.assessments = assessments
-        self.n_buckets = n_buckets
+        self.clicks = BatchTable(f"{self.root}/clicks", T.StructType.fromDDL(CLICKS), _sums_by([*K, "id_site"]), merge_every)
+        self.scores = BatchTable(f"{self.root}/scores", T.StructType.fromDDL(SCORES), _sums_by(K), merge_every)
         spine = (clean_enrolments(student_info)
                  .join(registration_days(student_registration), K, "left")
-                 .select(*K, "date_registration", "target_bin", "target_ord")
-                 .withColumn("bucket", bucket_of(n_buckets)))
-        spine.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/spine")
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+                 .select(*K, "date_registration", "target_bin", "target_ord"))
+        spine.write.mode("overwrite").parquet(f"{self.root}/spine")
 
     def merged_batches(self) -> set[int]:
-        if not has_path(self.spark, self._path("ledger")):  # no batch merged yet
+        if not has_path(self.spark, f"{self.root}/ledger"):  # no batch merged yet
             return set()
-        return {r[0] for r in self.spark.read.schema("batch int").parquet(f"{self._path('ledger')}/*")
+        return {r[0] for r in self.spark.read.schema("batch int").parquet(f"{self.root}/ledger/*")
                 .distinct().collect()}
 
     def apply(self, batch_id: int, clicks: DataFrame, submissions: DataFrame) -> None:
-        """Merge one batch; a batch already merged changes nothing."""
-        if batch_id in self.merged_batches():
+        """Merge one batch; a batch already merged changes nothing. New batches have ascending numbers."""
+        merged = self.merged_batches()
+        if batch_id in merged:
             return
-        nb = self.n_buckets
-        first = not self.merged_batches()
-        click_part = (clicks.groupBy(*K, "id_site").agg(
+        if batch_id < max(merged, default=0):
+            raise ValueError(f"batch {batch_id} comes after batch {max(merged)}")
+        self.clicks.write(clicks.groupBy(*K, "id_site").agg(
             F.sum("sum_click").cast("bigint").alias("clicks"),
-            F.count(F.lit(1)).alias("rows"))
-            .withColumn("bucket", bucket_of(nb)).withColumn("batch", F.lit(batch_id)))
-        score_part = (matched_submissions(submissions, self.assessments).groupBy(*K).agg(
+            F.count(F.lit(1)).alias("rows")), batch_id)
+        self.scores.write(matched_submissions(submissions, self.assessments).groupBy(*K).agg(
             F.sum(F.col("score").cast("double")).alias("score_sum"),
             F.count("score").alias("score_n"), F.count(F.lit(1)).alias("rows"),
-            F.sum(F.col("is_banked").cast("bigint")).alias("banked"))
-            .withColumn("bucket", bucket_of(nb)).withColumn("batch", F.lit(batch_id)))
-        for name, part in [("click_partials", click_part), ("score_partials", score_part)]:
-            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("bucket", "batch").parquet(self._path(name))
-        touched = None if first else [r[0] for r in click_part.select("bucket").union(
-            score_part.select("bucket")).distinct().collect()]
-        self._rebuild(touched)
+            F.sum(F.col("is_banked").cast("bigint")).alias("banked")), batch_id)
         self.spark.createDataFrame([(batch_id,)], "batch int").write.mode("overwrite") \
-            .parquet(f"{self._path('ledger')}/batch_{batch_id}")
-
-    def _rebuild(self, buckets: list[int] | None) -> None:
-        """Recompute the target for ``buckets`` (all when None) from spine and partials."""
-        def read(name):
-            df = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-            return df if buckets is None else df.where(F.col("bucket").isin(*buckets))
-        spine = self.spark.read.parquet(self._path("spine"))
-        if buckets is not None:
-            spine = spine.where(F.col("bucket").isin(*buckets))
-        clicks = read("click_partials").groupBy(*K, "id_site").agg(
-            F.sum("clicks").alias("clicks"), F.sum("rows").alias("rows"))
-        clicks = clicks.groupBy(*K).agg(
+            .parquet(f"{self.root}/ledger/batch_{batch_id}")
+
+    def current(self) -> DataFrame:
+        """The table after all finished batches, with registration days imputed by the median over its rows."""
+        last = max(self.merged_batches(), default=-1)
+        clicks = self.clicks.rows(self.spark, last).groupBy(*K).agg(
             F.sum("clicks").cast("bigint").alias("vle_total_clics"),
             F.sum("rows").cast("bigint").alias("vle_interacciones"),
             F.count(F.lit(1)).alias("vle_sitios"))
-        scores = read("score_partials").groupBy(*K).agg(
-            F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("score_medio"),
-            F.sum("rows").cast("bigint").alias("n_evaluaciones"),
-            F.sum("banked").cast("bigint").alias("n_banked"))
-        rows = (spine.join(clicks, K, "left").join(scores, K, "left")
-                .select(*K, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                              ["vle_total_clics", "vle_interacciones", "vle_sitios"]],
-                        "score_medio", "n_evaluaciones", "n_banked", "date_registration",
-                        "target_bin", "target_ord", "bucket"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(self._path("target"))
-
-    def current(self) -> DataFrame:
-        """The target with registration days imputed by the median over its rows."""
-        target = self.spark.read.parquet(self._path("target")).drop("bucket")
-        median = target.select(F.median("date_registration")).scalar()
-        return target.withColumn(
+        scores = self.scores.rows(self.spark, last).select(
+            *K, F.try_divide("score_sum", "score_n").alias("score_medio"),
+            F.col("rows").alias("n_evaluaciones"), F.col("banked").alias("n_banked"))
+        spine = self.spark.read.parquet(f"{self.root}/spine")
+        median = spine.select(F.median("date_registration")).scalar()
+        rows = spine.join(clicks, K, "left").join(scores, K, "left")
+        rows = rows.fillna(0, ["vle_total_clics", "vle_interacciones", "vle_sitios"])
+        return rows.withColumn(
             "date_registration", F.coalesce(F.col("date_registration").cast("double"), median)
         ).select(*OUTPUT_COLUMNS)

@@ -66,7 +66,7 @@ def test_csv_keeps_empty_text_nulls_and_line_breaks(spark):
 
 def test_upsert_takes_batches_of_one_kind(spark, sf001):
     t = {n: read_table(spark, sf001, n) for n in ["student_info", "student_registration", "student_vle", "student_assessment", "assessments"]}
-    ups = AnalyticTableUpsert(spark, tempfile.mkdtemp(prefix="upsert-"), t["student_info"], t["student_registration"], t["assessments"], n_buckets=4)
+    ups = AnalyticTableUpsert(spark, tempfile.mkdtemp(prefix="upsert-"), t["student_info"], t["student_registration"], t["assessments"])
     ups.apply(0, t["student_vle"], t["student_assessment"].limit(0))
     assert ups.current().agg(F.sum("n_evaluaciones")).first()[0] is None
     ups.apply(1, t["student_vle"].limit(0), t["student_assessment"])

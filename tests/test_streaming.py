@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.operators.enrolment import activity_agg
-from coursepulse.schemas import STUDENT_VLE
+from coursepulse.schemas import K, STUDENT_VLE
 from coursepulse.streaming import aggregates as st
+from coursepulse.streaming.batches import BatchTable, latest_by
 from coursepulse.streaming.upsert import AnalyticTableUpsert
 from coursepulse.operators.enrolment import analytic_table
 from coursepulse.sources.tables import read_table
@@ -42,7 +44,7 @@ def test_upsert_matches_full_build_and_replays(spark, sf001):
              "assessments"]
     t = {n: read_table(spark, sf001, n) for n in names}
     ups = AnalyticTableUpsert(spark, tempfile.mkdtemp(prefix="upsert-"), t["student_info"],
-                              t["student_registration"], t["assessments"], n_buckets=8)
+                              t["student_registration"], t["assessments"])
     clicks = t["student_vle"].randomSplit([0.5, 0.5], seed=2)
     subs = t["student_assessment"].randomSplit([0.5, 0.5], seed=2)
     ups.apply(0, clicks[0], subs[0])
@@ -54,24 +56,43 @@ def test_upsert_matches_full_build_and_replays(spark, sf001):
     _same(ups.current(), full.select(*ups.current().columns))
 
 
-def test_merge_sink_replay_and_recovery(spark):
-    root = tempfile.mkdtemp(prefix="sink-")
-    sink = st.KeyedMergeSink(root, ["k"], n_buckets=4)
-    first = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k int, v int")
-    second = spark.createDataFrame([(2, 25), (4, 40)], "k int, v int")
-    sink.write(first, 0)
-    sink.write(second, 1)
-    want = sorted(sink.latest(spark).collect())
-    assert want == sorted([(1, 10), (2, 25), (3, 30), (4, 40)])
-    # a replayed batch finds its staged buckets and leaves the table as it was
-    sink.write(second, 1)
-    assert sorted(sink.latest(spark).collect()) == want
-    # a batch that stopped after staging is completed from the staged rows
-    third = spark.createDataFrame([(1, 11)], "k int, v int")
-    staged = third.withColumn("bucket", F.pmod(F.xxhash64("k"), F.lit(4)).cast("int"))
-    current = spark.read.parquet(f"{root}/table")
-    bucket = staged.first().bucket
-    merged = current.where(F.col("bucket") == bucket).where("k <> 1").unionByName(staged)
-    merged.write.parquet(f"{root}/staging/batch=2")
-    sink.write(third, 2)
-    assert sorted(sink.latest(spark).collect()) == sorted([(1, 11), (2, 25), (3, 30), (4, 40)])
+def test_batches_replay_recover_and_merge(spark, scratch_dir):
+    def rows(*values):
+        return spark.createDataFrame(values, "k int, v int")
+
+    def now():
+        return sorted((r.k, r.v) for r in table.rows(spark).collect())
+
+    table = BatchTable(scratch_dir, rows((1, 1)).schema, latest_by(["k"]), merge_every=2)
+    assert now() == []
+    table.write(rows((1, 10), (2, 20), (3, 30)), 0)
+    table.write(rows((2, 25), (4, 40)), 1)
+    table.write(rows((2, 25), (4, 40)), 1)  # replayed
+    assert now() == [(1, 10), (2, 25), (3, 30), (4, 40)]
+    # A write that broke off has no success marker. It doesn't count until it is replayed.
+    rows((1, 11)).withColumn("batch", F.lit(2).cast("long")).write.parquet(f"{scratch_dir}/batches/2")
+    os.rename(f"{scratch_dir}/batches/2/_SUCCESS", f"{scratch_dir}/batches/2/_unfinished")
+    assert now() == [(1, 10), (2, 25), (3, 30), (4, 40)]
+    for batch in range(2, 12):
+        table.write(rows((1, batch), (None, batch)), batch)
+    assert set(map(tuple, table.rows(spark).select("k", "v").collect())) == {(None, 11), (1, 11), (2, 25), (3, 30), (4, 40)}
+    merged = [int(d) for d in os.listdir(f"{scratch_dir}/merged")]
+    assert max(merged) >= 8 and len(merged) <= 2
+    # A batch that has been merged changes nothing when it is replayed.
+    table.write(rows((4, 0)), max(merged))
+    assert (4, 40) in set(map(tuple, table.rows(spark).select("k", "v").collect()))
+
+
+def test_a_small_batch_writes_little_after_a_long_history(spark, sf001, scratch_dir):
+    names = ["student_info", "student_registration", "assessments", "student_vle", "student_assessment"]
+    info, registration, assessments, clicks, submissions = [read_table(spark, sf001, n) for n in names]
+    ups = AnalyticTableUpsert(spark, scratch_dir, info, registration, assessments)
+    ups.apply(0, clicks, submissions)
+    one = clicks.limit(1)
+    before = {r.vle_total_clics for r in ups.current().join(one.select(*K), K).collect()}
+    ups.apply(1, one, submissions.limit(0))
+    assert spark.read.parquet(f"{scratch_dir}/clicks/batches/1").count() == 1
+    after = {r.vle_total_clics for r in ups.current().join(one.select(*K), K).collect()}
+    assert after == {n + one.first().sum_click for n in before}
+    with pytest.raises(ValueError):
+        ups.apply(-1, one, submissions)
