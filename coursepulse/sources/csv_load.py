@@ -3,18 +3,20 @@
 Files are read with the declared schema (never inferred) in permissive mode with
 a corrupt-record column, so rows that do not parse are counted and set aside
 rather than failing the load or silently turning into nulls.
+
+A quoted field may hold line breaks, so where a record begins depends on all quotes before
+it. They are counted per range of a file first; then every range can be read by
+a task of its own, however large the file.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.schemas import K
-
 # CSV dialect shared by writer and reader: header row, double-quote quoting and
 # escaping, empty field = null, quoted empty field = empty text, and fields may
 # span lines (outcomes can carry newlines).
@@ -40,16 +42,54 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files with the range they lie in and ``n``, which ascends within a range.
+
+    ``odd`` is 1 where a line's quotes open a field without closing it, or close an earlier one.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                        F.monotonically_increasing_id().alias("n"), (F.regexp_count("value", F.lit('"')) % 2).alias("odd"))
+
+
+def _records(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The text of each record after the header, joined from its lines.
+
+    ``ranges`` has the number of ``odd`` lines of each range. With an even number of them before it, a
+    line begins a record; only records of several lines are grouped.
+    """
+    in_file, in_range = Window.partitionBy("file").orderBy("start"), Window.partitionBy("file", "start").orderBy("n")
+    earlier = ranges.select("file", "start", (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier"))
+    lines = lines.join(earlier, ["file", "start"]).withColumns({
+        "before": F.col("earlier") + F.sum("odd").over(in_range) - F.col("odd"),
+        "header": (F.col("start") == 0) & (F.row_number().over(in_range) == 1)}).where("not header")
+    in_one_line = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    parts = lines.where(~in_one_line).groupBy("file", F.floor(F.col("before") / 2).alias("record")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "n", "value"))).alias("lines"))
+    joined = parts.select(F.array_join("lines.value", "\n").alias("value"))
+    records = lines.where(in_one_line).select("value").unionByName(joined)
+    return records.select(F.regexp_replace("value", "\r$", "").alias("value")).where("value <> ''")
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of the CSV files under ``path`` with ``schema`` plus a corrupt-record column."""
+    """Rows of the CSV files under ``path`` with ``schema`` plus a corrupt-record column.
+
+    Files without line breaks inside fields go straight to Spark's reader. If a file's quotes
+    don't pair up, nobody can tell from a part of it where records begin, so each file is read by one task.
+    """
     with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    # Only free text can span lines; a file read that way isn't split over tasks.
-    several_lines = any(name not in K for name in texts)
-    rows = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-            .option("emptyValue", _EMPTY).option("multiLine", several_lines)
-            .option("columnNameOfCorruptRecord", _CORRUPT)
-            .schema(with_corrupt).csv(path))
+    options = {**CSV_OPTIONS, "mode": "PERMISSIVE", "emptyValue": _EMPTY, "columnNameOfCorruptRecord": _CORRUPT}
+    lines = _lines(spark, path)
+    ranges = lines.groupBy("file", "start").agg(F.sum("odd").alias("odd"), F.max(F.col("value").rlike("(?s)\r.")).alias("returns"))
+    ranges = ranges.persist()
+    files = ranges.groupBy("file").agg(F.sum("odd").alias("odd"), F.max("returns").alias("returns"))
+    found = files.agg(F.max(F.col("odd") % 2).alias("unpaired"), F.max((F.col("odd") > 0) | F.col("returns")).alias("breaks")).first()
+    if found.breaks and not found.unpaired:
+        parsed = F.from_csv("value", with_corrupt.simpleString()[len("struct<"):-1].replace(":", " "), {**options, "multiLine": "true"})
+        rows = _records(lines, ranges).select(parsed.alias("row")).select("row.*")
+    else:
+        rows = spark.read.options(**options).option("multiLine", bool(found.breaks)).schema(with_corrupt).csv(path)
     return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
