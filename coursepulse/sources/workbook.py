@@ -3,7 +3,8 @@
 A directory of workbooks is read as binary files; each task parses the files it
 was given with the standard library (an .xlsx file is a zip of XML parts) and
 emits the cells of the named sheets as rows. Work spreads over files, and no
-workbook content passes through the driver.
+workbook content passes through the driver. Rows stream out of a sheet's XML in
+batches, so a task holds the packed file, its table of shared texts and one batch.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,57 +46,80 @@ def _text(el) -> str:
     return _unescape("".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t")))
 
 
-def read_sheets(data: bytes) -> dict[str, list[list[str | None]]]:
-    """Cell text of every sheet, by sheet name, as a grid of rows (header first)."""
+def _elements(part, tag: str) -> Iterator[ET.Element]:
+    """Each element of a name as soon as it is complete; what has been read is let go of."""
+    reader = ET.iterparse(part, ("start", "end"))
+    parents = []
+    for event, el in reader:
+        if event == "start":
+            parents.append(el)
+            continue
+        parents.pop()
+        if el.tag == f"{{{_NS['m']}}}{tag}":
+            yield el
+            parents[-1].clear()
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return _text(cell.find("m:is", _NS))
+    v = cell.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    return shared[int(v.text)] if kind == "s" else v.text
+
+
+def sheet_rows(data: bytes) -> Iterator[tuple[str, int, dict[int, str | None]]]:
+    """Sheet name, row number and cell texts by column number of every row, both from 0."""
     zf = zipfile.ZipFile(io.BytesIO(data))
-    names = set(zf.namelist())
     shared = []
-    if "xl/sharedStrings.xml" in names:
-        root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in root.findall("m:si", _NS)]
+    if "xl/sharedStrings.xml" in zf.namelist():
+        with zf.open("xl/sharedStrings.xml") as part:
+            shared = [_text(si) for si in _elements(part, "si")]
     book = ET.fromstring(zf.read("xl/workbook.xml"))
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-    out = {}
     for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
         target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-        part = target if target.startswith("xl/") else f"xl/{target}"
-        root = ET.fromstring(zf.read(part))
-        grid: dict[int, dict[int, str | None]] = {}
-        for row in root.iter(f"{{{_NS['m']}}}row"):
-            for c in row.findall("m:c", _NS):
-                letters, number = _CELL.match(c.get("r")).groups()
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    value = _text(c.find("m:is", _NS))
-                else:
-                    v = c.find("m:v", _NS)
-                    value = None if v is None else v.text
-                    if kind == "s" and value is not None:
-                        value = shared[int(value)]
-                grid.setdefault(int(number) - 1, {})[_col_index(letters)] = value
-        width = max((max(r) + 1 for r in grid.values() if r), default=0)
-        out[sheet.get("name")] = [[grid.get(i, {}).get(j) for j in range(width)]
-                                  for i in range(max(grid) + 1 if grid else 0)]
-    return out
+        with zf.open(target if target.startswith("xl/") else f"xl/{target}") as part:
+            for row in _elements(part, "row"):
+                cells = [(_CELL.match(c.get("r")).groups(), _cell_text(c, shared)) for c in row.findall("m:c", _NS)]
+                if cells:
+                    yield sheet.get("name"), int(cells[0][0][1]) - 1, {_col_index(letters): value for (letters, _), value in cells}
+
+
+def sheet_records(data: bytes) -> Iterator[tuple[str, int, dict[str, str | None]]]:
+    """Sheet name, number and cells by column title of every row below a sheet's first.
+
+    Rows that a sheet leaves out between others are rows without values.
+    """
+    current, header, following = None, {}, 0
+    for sheet, number, cells in sheet_rows(data):
+        if sheet != current:
+            current, following = sheet, 1
+            header = {i: title for i, title in cells.items() if title is not None} if number == 0 else {}
+            if number == 0:
+                continue
+        for i in range(following, number + 1):
+            values = cells if i == number else {}
+            yield sheet, i - 1, {title: values.get(column) for column, title in header.items()}
+        following = number + 1
 
 
 _CELLS_SCHEMA = "sheet string, file_name string, row_index long, cells map<string,string>"
 
 
+_BATCH_ROWS = 5_000
+
+
 def _explode_workbooks(batches):
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
             file_name = path.rsplit("/", 1)[-1]
-            for sheet, grid in read_sheets(bytes(content)).items():
-                if not grid:
-                    continue
-                header = grid[0]
-                for i, values in enumerate(grid[1:]):
-                    rows.append((sheet, file_name, i,
-                                 {h: v for h, v in zip(header, values) if h is not None}))
-        yield pd.DataFrame(rows, columns=["sheet", "file_name", "row_index", "cells"])
+            records = ((sheet, file_name, i, cells) for sheet, i, cells in sheet_records(bytes(content)))
+            while rows := list(islice(records, _BATCH_ROWS)):
+                yield pd.DataFrame(rows, columns=["sheet", "file_name", "row_index", "cells"])
 
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
