@@ -11,10 +11,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursepulse.session import ensure_checkpoint_dir
+
 
 # --- one-hot vocabulary ------------------------------------------------------
 
@@ -53,11 +56,56 @@ def fit_vocabulary(df: DataFrame, columns: list[str], prefixes: dict[str, str] |
     return Vocabulary(levels, tuple((c, prefixes[c]) for c in columns))
 
 
-def vocabulary_table(spark, vocab: Vocabulary, first_position: int) -> DataFrame:
-    rows = [(col, lvl, name, first_position + i)
-            for i, (col, lvl, name) in enumerate(vocab.features())]
-    return spark.createDataFrame(
-        rows, "source_column string, level string, feature string, position int")
+def level_table(df: DataFrame, columns: list[str], prefixes: dict[str, str] | None = None,
+                first_position: int = 1) -> DataFrame:
+    """source_column, level, feature and position of each level that has an indicator.
+
+    Columns come in the given order and levels in code-point order, without each column's first.
+    However many levels free text brings, they are sorted and numbered by many tasks:
+    ranges of levels are counted, and each level's position is its place in its range
+    after all earlier ranges.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    prefixes = prefixes or {c: c for c in columns}
+    structs = [F.struct(F.lit(i).alias("i"), F.lit(c).alias("source_column"), F.lit(prefixes[c]).alias("prefix"),
+                        F.col(c).cast("string").alias("level")) for i, c in enumerate(columns)]
+    levels = df.select(F.inline(F.array(*structs))).where("level is not null").distinct()
+    first = levels.groupBy("i").agg(F.min("level").alias("first"))
+    kept = levels.join(F.broadcast(first), "i").where("level <> first").drop("first")  # a row for each column
+    # Stored, since another run could cut the ranges elsewhere.
+    kept = kept.repartitionByRange("i", "level").withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = kept.groupBy("range").count()
+    earlier = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("i", "level"))
+    return kept.join(F.broadcast(earlier), "range").select(
+        "source_column", "level", F.concat_ws("_", "prefix", "level").alias("feature"),
+        (F.col("earlier") + place + (first_position - 1)).cast("int").alias("position"))
+
+
+def sparse_indicators(df: DataFrame, columns: list[str], levels: DataFrame, out: str = "indicators") -> DataFrame:
+    """Add one sparse vector with an entry for each row of ``levels`` (see ``level_table``), in order of position.
+
+    A row has a 1 at each of its levels. Nulls, first levels and levels that aren't in the table
+    have no entry. Rows are joined with the table, so neither a plan nor the driver lists the levels.
+    """
+    ranges = {r.source_column: r for r in levels.groupBy("source_column").agg(
+        F.min("position").alias("low"), F.count("*").alias("n")).collect()}
+    columns = [c for c in columns if c in ranges]
+    if not columns:
+        return df.withColumn(out, array_to_vector(F.array().cast("array<double>")))
+    coded = df
+    for c in columns:
+        own = levels.where(F.col("source_column") == c).select(F.col("level").alias(f"_level_{c}"), F.col("position").alias(f"_at_{c}"))
+        n = ranges[c].n
+        # The encoder leaves out the last code, which stands for all that has no indicator.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": n + 1}}
+        code = F.coalesce(F.col(f"_at_{c}") - ranges[c].low, F.lit(n)).cast("double")
+        coded = coded.join(own, F.col(c).cast("string") == F.col(f"_level_{c}"), "left")
+        coded = coded.select(*df.columns, *[f"_code_{d}" for d in columns[:columns.index(c)]], code.alias(f"_code_{c}", metadata=nominal))
+    encoder = OneHotEncoder(inputCols=[f"_code_{c}" for c in columns], outputCols=[f"_vector_{c}" for c in columns], dropLast=True)
+    vectors = encoder.fit(coded).transform(coded)
+    return VectorAssembler(inputCols=encoder.getOutputCols(), outputCol=out).transform(vectors).select(*df.columns, out)
 
 
 # --- scaling -------------------------------------------------------------------

@@ -400,8 +400,8 @@ def cluster_sweep(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 def dummy_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Indicator columns of the four categorical features, in matrix order."""
-    fitted = fe.fit_features(analytic_table(spark, base), ENROLMENT_SPEC)
-    return fe.vocabulary_table(spark, fitted.vocabulary, len(ENROLMENT_SPEC.numeric) + 1)
+    return fe.level_table(analytic_table(spark, base), list(ENROLMENT_SPEC.categorical), dict(ENROLMENT_SPEC.prefixes) or None,
+                          len(ENROLMENT_SPEC.numeric) + 1)
 
 
 def standardized_features(spark: SparkSession, base: str) -> DataFrame:
