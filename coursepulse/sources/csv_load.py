@@ -86,7 +86,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     files = ranges.groupBy("file").agg(F.sum("odd").alias("odd"), F.max("returns").alias("returns"))
     found = files.agg(F.max(F.col("odd") % 2).alias("unpaired"), F.max((F.col("odd") > 0) | F.col("returns")).alias("breaks")).first()
     if found.breaks and not found.unpaired:
-        parsed = F.from_csv("value", with_corrupt.simpleString()[len("struct<"):-1].replace(":", " "), {**options, "multiLine": "true"})
+        declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_corrupt.fields)
+        parsed = F.from_csv("value", declared, {**options, "multiLine": "true"})
         rows = _records(lines, ranges).select(parsed.alias("row")).select("row.*")
     else:
         rows = spark.read.options(**options).option("multiLine", bool(found.breaks)).schema(with_corrupt).csv(path)
