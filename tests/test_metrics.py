@@ -159,6 +159,22 @@ def test_silhouette_exact_and_sampled(spark, monkeypatch):
     assert silhouette(single, "x", "c", "id").first().silhouette is None
 
 
+def test_silhouette_compares_all_blocks_in_any_partitioning(spark, monkeypatch):
+    import coursepulse.operators.silhouette as sil
+    monkeypatch.setattr(sil, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(sil, "BANDS", 3)
+    rng = np.random.default_rng(4)
+    x, lab = rng.normal(0, 1, (230, 4)), rng.integers(0, 3, 230)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(lab[i])) for i in range(len(x))],
+                               "id long, x array<double>, c int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps every shuffle's partitions apart
+    try:
+        got = silhouette(df, "x", "c", "id").first().silhouette
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert math.isclose(got, _silhouette_brute(x, lab), abs_tol=1e-9)
+
+
 def test_auc_per_group_with_ranges(spark):
     rnd = random.Random(9)
     rows = [(m, rnd.randint(0, 1), round(rnd.random(), 2)) for m in ["a", "b"] for _ in range(400)]
