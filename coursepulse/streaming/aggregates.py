@@ -1,16 +1,13 @@
 """Continuously maintained aggregates over arriving click and submission files.
 
-Each job reads its table as a file stream with the declared schema. Totals are
-streaming aggregations held in the state store; distinct counts, which a
-streaming aggregate cannot compute, come from a second stream that keeps the
-distinct keys through streaming de-duplication and counts them. No event-time
-watermark is set, so late rows are never dropped.
-
-Progress lives in checkpoint folders, so a stopped job resumes where it was.
-Queries run in update mode: each micro-batch emits only the keys whose
-aggregates changed, with their full current values from the state store. These
-are appended under the batch's number, and the last row of each key counts when
-the table is read. A batch replayed after a failure replaces its own rows, so a
+Each job reads its table as a file stream with the declared schema. A micro-batch is
+reduced to sums per key, which are appended under the batch's number and added up when the
+table is read. So a batch costs what it holds, and no history is kept in memory.
+Distinct counts stay exact because their values are part of the key: clicks are summed per
+enrolment and site, say, and the sites of an enrolment are its rows. Late rows always count.
+
+Progress lives in checkpoint folders, so a stopped job resumes where it was. A
+batch replayed after a failure replaces its own rows, so a
 restart neither loses nor double counts any.
 """
 
@@ -18,13 +15,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.schemas import ASSESSMENTS, K, STUDENT_ASSESSMENT, STUDENT_VLE, VLE_CLICKSTREAM
 from coursepulse.sources.tables import read_table
-from coursepulse.streaming.batches import BatchTable, latest_by
+from coursepulse.streaming.batches import BatchTable, sums_by
 
 
 def stream_path(base: str, name: str) -> str:
@@ -42,20 +39,24 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 @dataclass
 class StreamPart:
-    """One streaming query: its result frame, its key, and where it keeps state and output."""
+    """One streaming query: its source, the sums it keeps for each key, and where it keeps progress and output."""
     name: str
-    frame: DataFrame
+    source: DataFrame
     folder: str
-    keys: list
+    keys: list[str]
+    sums: list[Column]
 
     def sink(self) -> BatchTable:
-        return BatchTable(f"{self.folder}/{self.name}", self.frame.schema, latest_by(list(self.keys)))
+        return BatchTable(f"{self.folder}/{self.name}", self.reduced(self.source).schema, sums_by(self.keys))
+
+    def reduced(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self.sums)
 
     def start(self, available_now: bool = True, trigger_seconds: int | None = None):
         sink = self.sink()
-        writer = (self.frame.writeStream.outputMode("update")
+        writer = (self.source.writeStream
                   .option("checkpointLocation", f"{self.folder}/{self.name}/checkpoint")
-                  .foreachBatch(sink.write))
+                  .foreachBatch(lambda rows, batch: sink.write(self.reduced(rows), batch)))
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif trigger_seconds:
@@ -63,6 +64,7 @@ class StreamPart:
         return writer.start()
 
     def result(self, spark: SparkSession) -> DataFrame:
+        """One row per key with the sums of all batches so far."""
         return self.sink().rows(spark).drop("batch")
 
 
@@ -78,20 +80,15 @@ def run_until_caught_up(parts: list[StreamPart]) -> None:
 # --- jobs -------------------------------------------------------------------------------
 
 def activity_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
-    totals = clicks.groupBy(*K).agg(
-        F.sum("sum_click").cast("bigint").alias("vle_total_clics"),
-        F.count(F.lit(1)).alias("vle_interacciones"))
-    sites = (clicks.where(F.col("id_site").isNotNull()).select(*K, "id_site")
-             .dropDuplicates([*K, "id_site"]).groupBy(*K)
-             .agg(F.count(F.lit(1)).alias("vle_sitios")))
-    return [StreamPart("totals", totals, folder, K), StreamPart("sites", sites, folder, K)]
+    return [StreamPart("sites", clicks, folder, [*K, "id_site"],
+                       [F.sum("sum_click").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("records")])]
 
 
 def activity_result(spark: SparkSession, parts: list[StreamPart]) -> DataFrame:
-    totals, sites = (p.result(spark) for p in parts)
-    return totals.join(sites, K, "left").select(
-        *K, "vle_total_clics", "vle_interacciones",
-        F.coalesce("vle_sitios", F.lit(0)).cast("bigint").alias("vle_sitios"))
+    return parts[0].result(spark).groupBy(*K).agg(
+        F.sum("clicks").cast("bigint").alias("vle_total_clics"),
+        F.sum("records").cast("bigint").alias("vle_interacciones"),
+        F.count("id_site").alias("vle_sitios"))
 
 
 def stream_activity_agg(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -108,13 +105,8 @@ DAY = ["code_module", "code_presentation", "date_interaction"]
 
 
 def daily_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
-    totals = clicks.groupBy(*DAY).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.sum("sum_click").cast("bigint").alias("total_clicks"))
-    students = (clicks.where(F.col("id_student").isNotNull()).select(*DAY, "id_student")
-                .dropDuplicates([*DAY, "id_student"]).groupBy(*DAY)
-                .agg(F.count(F.lit(1)).alias("n_students")))
-    return [StreamPart("totals", totals, folder, DAY), StreamPart("students", students, folder, DAY)]
+    return [StreamPart("students", clicks, folder, [*DAY, "id_student"],
+                       [F.count(F.lit(1)).alias("records"), F.sum("sum_click").cast("bigint").alias("clicks")])]
 
 
 def stream_daily_clicks(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -123,20 +115,18 @@ def stream_daily_clicks(spark: SparkSession, base: str, folder: str | None = Non
     folder = folder or scratch_path(spark, "stream-daily")
     parts = daily_parts(read_stream(spark, stream_path(base, "student_vle"), STUDENT_VLE), folder)
     run_until_caught_up(parts)
-    totals, students = (p.result(spark) for p in parts)
-    return totals.join(students, DAY, "left").select(
-        *DAY, "n_records", "total_clicks",
-        F.coalesce("n_students", F.lit(0)).cast("bigint").alias("n_students"))
+    return parts[0].result(spark).groupBy(*DAY).agg(
+        F.sum("records").cast("bigint").alias("n_records"),
+        F.sum("clicks").cast("bigint").alias("total_clicks"),
+        F.count("id_student").alias("n_students"))
 
 
 def assessment_parts(submissions: DataFrame, assessments: DataFrame, folder: str) -> list[StreamPart]:
     catalogue = assessments.select("id_assessment", "code_module", "code_presentation")
     joined = submissions.join(catalogue, "id_assessment", "inner")
-    agg = joined.groupBy(*K).agg(
-        F.avg(F.col("score").cast("double")).alias("score_medio"),
-        F.count(F.lit(1)).alias("n_evaluaciones"),
-        F.sum(F.col("is_banked").cast("bigint")).alias("n_banked"))
-    return [StreamPart("scores", agg, folder, K)]
+    return [StreamPart("scores", joined, folder, K, [
+        F.sum(F.col("score").cast("double")).alias("score_sum"), F.count("score").alias("n_scores"),
+        F.count(F.lit(1)).alias("n_evaluaciones"), F.sum(F.col("is_banked").cast("bigint")).alias("n_banked")])]
 
 
 def stream_assessment_agg(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -150,20 +140,14 @@ def stream_assessment_agg(spark: SparkSession, base: str, folder: str | None = N
         read_stream(spark, stream_path(base, "student_assessment"), STUDENT_ASSESSMENT),
         read_table(spark, base, "assessments", ASSESSMENTS), folder)
     run_until_caught_up(parts)
-    return parts[0].result(spark).select(*K, "score_medio", "n_evaluaciones", "n_banked")
+    return parts[0].result(spark).select(
+        *K, F.try_divide("score_sum", "n_scores").alias("score_medio"), "n_evaluaciones", "n_banked")
 
 
 def research_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
     known = clicks.where(F.col("guid_student_id").isNotNull())
-    totals = known.groupBy("guid_student_id").agg(
-        F.sum("sum_clics").cast("bigint").alias("vle_total_clics"),
-        F.count("sum_clics").alias("vle_sesiones"))
-    sites = (known.where(F.col("guid_site_id").isNotNull())
-             .select("guid_student_id", "guid_site_id")
-             .dropDuplicates(["guid_student_id", "guid_site_id"])
-             .groupBy("guid_student_id").agg(F.count(F.lit(1)).alias("vle_sitios")))
-    return [StreamPart("totals", totals, folder, ["guid_student_id"]),
-            StreamPart("sites", sites, folder, ["guid_student_id"])]
+    return [StreamPart("sites", known, folder, ["guid_student_id", "guid_site_id"],
+                       [F.sum("sum_clics").cast("bigint").alias("clicks"), F.count("sum_clics").alias("sessions")])]
 
 
 def stream_research_clicks(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -173,9 +157,7 @@ def stream_research_clicks(spark: SparkSession, base: str, folder: str | None =
     parts = research_parts(
         read_stream(spark, stream_path(base, "vle_clickstream"), VLE_CLICKSTREAM), folder)
     run_until_caught_up(parts)
-    totals, sites = (p.result(spark) for p in parts)
-    return totals.join(sites, "guid_student_id", "left").select(
-        "guid_student_id",
-        F.coalesce("vle_total_clics", F.lit(0)).cast("bigint").alias("vle_total_clics"),
-        "vle_sesiones",
-        F.coalesce("vle_sitios", F.lit(0)).cast("bigint").alias("vle_sitios"))
+    return parts[0].result(spark).groupBy("guid_student_id").agg(
+        F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("vle_total_clics"),
+        F.sum("sessions").cast("bigint").alias("vle_sesiones"),
+        F.count("guid_site_id").alias("vle_sitios"))

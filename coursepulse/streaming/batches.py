@@ -71,3 +71,11 @@ def latest_by(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
         last = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), "batch").alias("last"))
         return last.select(*keys, "last.*")
     return merge
+
+
+def sums_by(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge rows to one for each key, with the sums of all other columns."""
+    def merge(rows: DataFrame) -> DataFrame:
+        summed = [F.sum(c).alias(c) for c in rows.columns if c not in [*keys, "batch"]]
+        return rows.groupBy(*keys).agg(*summed, F.max("batch").alias("batch"))
+    return merge

@@ -23,7 +23,7 @@ from coursepulse.operators.enrolment import (clean_enrolments, matched_submissio
                                              registration_days)
 from coursepulse.schemas import K
 from coursepulse.session import has_path
-from coursepulse.streaming.batches import BatchTable
+from coursepulse.streaming.batches import BatchTable, sums_by
 
 OUTPUT_COLUMNS = [*K, "vle_total_clics", "vle_interacciones", "vle_sitios", "score_medio",
                   "n_evaluaciones", "n_banked", "date_registration", "target_bin", "target_ord"]
@@ -33,13 +33,6 @@ CLICKS = f"{_KEY}, id_site bigint, clicks bigint, rows bigint"
 SCORES = f"{_KEY}, score_sum double, score_n bigint, rows bigint, banked bigint"
 
 
-def _sums_by(keys: list[str]):
-    def merge(rows: DataFrame) -> DataFrame:
-        summed = [F.sum(c).alias(c) for c in rows.columns if c not in [*keys, "batch"]]
-        return rows.groupBy(*keys).agg(*summed, F.max("batch").alias("batch"))
-    return merge
-
-
 class AnalyticTableUpsert:
     """Merge click and submission batches into the analytic table by enrolment key."""
 
@@ -48,8 +41,8 @@ class AnalyticTableUpsert:
         self.spark = spark
         self.root = root.rstrip("/")
         self.assessments = assessments
-        self.clicks = BatchTable(f"{self.root}/clicks", T.StructType.fromDDL(CLICKS), _sums_by([*K, "id_site"]), merge_every)
-        self.scores = BatchTable(f"{self.root}/scores", T.StructType.fromDDL(SCORES), _sums_by(K), merge_every)
+        self.clicks = BatchTable(f"{self.root}/clicks", T.StructType.fromDDL(CLICKS), sums_by([*K, "id_site"]), merge_every)
+        self.scores = BatchTable(f"{self.root}/scores", T.StructType.fromDDL(SCORES), sums_by(K), merge_every)
         spine = (clean_enrolments(student_info)
                  .join(registration_days(student_registration), K, "left")
                  .select(*K, "date_registration", "target_bin", "target_ord"))
