@@ -96,3 +96,12 @@ def test_a_small_batch_writes_little_after_a_long_history(spark, sf001, scratch_
     assert after == {n + one.first().sum_click for n in before}
     with pytest.raises(ValueError):
         ups.apply(-1, one, submissions)
+
+
+def test_streams_keep_no_state_between_batches(spark, sf001, scratch_dir):
+    clicks = st.read_stream(spark, st.stream_path(sf001, "student_vle"), STUDENT_VLE)
+    for parts in (st.activity_parts(clicks, f"{scratch_dir}/activity"), st.daily_parts(clicks, f"{scratch_dir}/daily")):
+        st.run_until_caught_up(parts)
+        for part in parts:
+            assert not os.path.exists(f"{part.folder}/{part.name}/checkpoint/state")
+            assert spark.read.parquet(f"{part.folder}/{part.name}/batches/0").count() > 0
