@@ -1,6 +1,7 @@
 """Splits, scaling, vocabulary and model invariants on small built inputs."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from coursepulse.operators import features as fe
 from coursepulse.operators import models as md
 from coursepulse.operators.kmeans import fit_kmeans
+from coursepulse.session import at_once
 
 
 def test_published_stratified_sizes():
@@ -187,3 +189,13 @@ def test_ordinal_task_with_two_outcomes_keeps_its_columns(spark, sf001, tmp_path
     assert lines.count() == row["n_test"] == spark.read.parquet(f"{tmp_path}/predictions/ordinal/keyed").count()
     assert spark.read.parquet(f"{tmp_path}/ordinal/confusion").count() == 4
     assert spark.read.parquet(f"{tmp_path}/ordinal/importances").select("modelo").distinct().count() == 1
+
+
+def test_learners_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def job(n):
+        both.wait()  # breaks unless the other job has begun too
+        return spark.range(n).count()
+
+    assert at_once(spark, lambda: job(3), lambda: job(5)) == [3, 5]
