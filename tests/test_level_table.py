@@ -1,6 +1,7 @@
 """Indicators of columns with few and with very many levels."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.operators import features as fe
@@ -36,3 +37,13 @@ def test_no_levels(spark):
     levels = fe.level_table(df, ["t"])
     assert levels.count() == 0
     assert fe.sparse_indicators(df, ["t"], levels).first().indicators.size == 0
+
+
+def test_indicators_are_scaled_by_how_often_their_level_occurs(spark):
+    rows = [("a", 1.0), ("b", 2.0), ("b", 4.0), ("c", 5.0), (None, 8.0)]
+    df = spark.createDataFrame(rows, "kind string, size double")
+    fitted = fe.fit_features(df, fe.FeatureSpec(("size",), ("kind",)))
+    assert fe.level_shares(df, fitted.vocabulary) == [0.4, 0.2]
+    assert fitted.names == ["size", "kind_b", "kind_c"]
+    assert fitted.scaler.means == pytest.approx((4.0, 0.4, 0.2))
+    assert fitted.scaler.stds == pytest.approx((6**0.5, 0.24**0.5, 0.4))
