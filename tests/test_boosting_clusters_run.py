@@ -33,6 +33,15 @@ def test_every_boosting_stage_closes_a_tenth_of_the_gap(spark):
     assert model.featureImportances.toArray().tolist() == [1.0]
 
 
+def test_fitting_lets_each_fitted_tree_predict_what_is_left(spark, monkeypatch):
+    x, y = [[0.0], [0.0], [1.0], [1.0]], [10.0, 10.0, 20.0, 20.0]
+    with monkeypatch.context() as fitting:
+        # The written-out form of the trees is slow; a stage must not need it.
+        fitting.delattr("coursepulse.operators.boosting.sum_of_trees")
+        model = BoostedTrees(stages=3).fit(_rows(spark, x, y))
+    assert [max(t.leaf) for t in model.trees] == pytest.approx([5.0, 4.5, 4.05])
+
+
 def _silhouette(x, labels):
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
     scores = []
