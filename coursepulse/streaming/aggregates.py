@@ -4,7 +4,8 @@ Each job reads its table as a file stream with the declared schema. A micro-batc
 reduced to sums per key, which are appended under the batch's number and added up when the
 table is read. So a batch costs what it holds, and no history is kept in memory.
 Distinct counts stay exact because their values are part of the key: clicks are summed per
-enrolment and site, say, and the sites of an enrolment are its rows. Late rows always count.
+enrolment and site, say, and the sites of an enrolment are its rows. Days are kept as bits, 64 to
+a number. Late rows always count.
 
 Progress lives in checkpoint folders, so a stopped job resumes where it was. A
 batch replayed after a failure replaces its own rows, so a
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.functions import day_block, day_flag, flagged_days
 from coursepulse.schemas import ASSESSMENTS, K, STUDENT_ASSESSMENT, STUDENT_VLE, VLE_CLICKSTREAM
 from coursepulse.sources.tables import read_table
 from coursepulse.streaming.batches import BatchTable, sums_by
@@ -45,9 +47,10 @@ class StreamPart:
     folder: str
     keys: list[str]
     sums: list[Column]
+    flags: tuple[str, ...] = ()  # those of the sums whose bits are joined instead
 
     def sink(self) -> BatchTable:
-        return BatchTable(f"{self.folder}/{self.name}", self.reduced(self.source).schema, sums_by(self.keys))
+        return BatchTable(f"{self.folder}/{self.name}", self.reduced(self.source).schema, sums_by(self.keys, self.flags))
 
     def reduced(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.sums)
@@ -105,8 +108,29 @@ DAY = ["code_module", "code_presentation", "date_interaction"]
 
 
 def daily_parts(clicks: DataFrame, folder: str) -> list[StreamPart]:
-    return [StreamPart("students", clicks, folder, [*DAY, "id_student"],
-                       [F.count(F.lit(1)).alias("records"), F.sum("sum_click").cast("bigint").alias("clicks")])]
+    """A row with the totals of each day, and one with the active days of each enrolment and block of days.
+
+    So neither a task nor a batch holds a row for each student and day.
+    """
+    no_day, none = F.lit(None).cast("int"), F.lit(None).cast("bigint")
+    total = F.struct(F.col("date_interaction"), none.alias("id_student"), no_day.alias("block"), F.lit(1).alias("record"),
+                     F.col("sum_click").cast("bigint").alias("click"), none.alias("day"))
+    active = F.struct(no_day.alias("date_interaction"), F.col("id_student"), day_block("date_interaction").alias("block"), F.lit(0).alias("record"),
+                      none.alias("click"), F.coalesce(day_flag("date_interaction"), F.lit(1)).alias("day"))
+    rows = clicks.select(*DAY[:2], F.inline(F.array(total, active)))
+    return [StreamPart("students", rows, folder, [*DAY, "id_student", "block"],
+                       [F.sum("record").alias("records"), F.sum("click").alias("clicks"),
+                        F.bit_or("day").alias("days")], ("days",))]
+
+
+def daily_result(spark: SparkSession, parts: list[StreamPart]) -> DataFrame:
+    is_active = F.col("id_student").isNotNull()
+    days = F.when(is_active, flagged_days(F.col("block"), F.col("days"))).otherwise(F.array("date_interaction"))
+    rows = parts[0].result(spark).where(is_active | (F.col("records") > 0))
+    return rows.select(*DAY[:2], F.explode(days).alias("date_interaction"), "records", "clicks", is_active.cast("int").alias("student")).groupBy(*DAY).agg(
+        F.sum("records").cast("bigint").alias("n_records"),
+        F.sum("clicks").cast("bigint").alias("total_clicks"),
+        F.sum("student").alias("n_students"))
 
 
 def stream_daily_clicks(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -115,10 +139,7 @@ def stream_daily_clicks(spark: SparkSession, base: str, folder: str | None = Non
     folder = folder or scratch_path(spark, "stream-daily")
     parts = daily_parts(read_stream(spark, stream_path(base, "student_vle"), STUDENT_VLE), folder)
     run_until_caught_up(parts)
-    return parts[0].result(spark).groupBy(*DAY).agg(
-        F.sum("records").cast("bigint").alias("n_records"),
-        F.sum("clicks").cast("bigint").alias("total_clicks"),
-        F.count("id_student").alias("n_students"))
+    return daily_result(spark, parts)
 
 
 def assessment_parts(submissions: DataFrame, assessments: DataFrame, folder: str) -> list[StreamPart]:

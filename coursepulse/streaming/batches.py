@@ -73,9 +73,9 @@ def latest_by(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def sums_by(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Merge rows to one for each key, with the sums of all other columns."""
+def sums_by(keys: list[str], flags: tuple[str, ...] = ()) -> Callable[[DataFrame], DataFrame]:
+    """Merge rows to one for each key, with the sums of all other columns, or all bits set in any of them for ``flags``."""
     def merge(rows: DataFrame) -> DataFrame:
-        summed = [F.sum(c).alias(c) for c in rows.columns if c not in [*keys, "batch"]]
+        summed = [(F.bit_or if c in flags else F.sum)(c).alias(c) for c in rows.columns if c not in [*keys, "batch"]]
         return rows.groupBy(*keys).agg(*summed, F.max("batch").alias("batch"))
     return merge
