@@ -1,5 +1,8 @@
 """Distinct active days and students, counted from bits instead of rows."""
 
+import re
+
+from coursepulse.operators.enrolment import engagement_timeline
 from coursepulse.schemas import STUDENT_VLE
 from coursepulse.streaming import aggregates as st
 
@@ -13,6 +16,21 @@ def _clicks(spark, *more):
     return frame.select(*[frame[f.name].cast(f.dataType) for f in STUDENT_VLE.fields])
 
 
+def _aggregate_keys(df):
+    return re.findall(r"Aggregate\(keys=\[(.*?)\], functions", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_active_days_of_an_enrolment_are_exact_and_never_a_key(spark):
+    clicks = _clicks(spark, (4, 1, "AAA", "2022K", None, 1))
+    info = spark.createDataFrame([(s, "AAA", "2022K", "Pass") for s in (1, 4, 5)], "id_student long, code_module string, code_presentation string, final_result string")
+    left = spark.createDataFrame([(1, "AAA", "2022K", 210)], "id_student long, code_module string, code_presentation string, date_unregistration int")
+    timeline = engagement_timeline(info, clicks, left)
+    found = {r.id_student: (r.first_active_day, r.last_active_day, r.active_days, r.days_silent_before_unregistration) for r in timeline.collect()}
+    assert found == {1: (-65, 200, len(DAYS), 10), 4: (None, None, 0, None), 5: (None, None, 0, None)}
+    keys = _aggregate_keys(timeline)
+    assert keys and not any("date_interaction" in key for key in keys)
+
+
 def test_daily_students_are_exact_and_stored_by_block(spark, scratch_dir):
     more = [(None, 1, "AAA", "2022K", 5, None), (7, 1, "AAA", "2022K", None, 3), (None, 1, "AAA", "2022K", None, 4)]
     _clicks(spark).write.parquet(f"{scratch_dir}/in/a")
