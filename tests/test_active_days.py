@@ -2,7 +2,7 @@
 
 import re
 
-from coursepulse.operators.enrolment import engagement_timeline
+from coursepulse.operators.enrolment import engagement_timeline, weekly_engagement
 from coursepulse.schemas import STUDENT_VLE
 from coursepulse.streaming import aggregates as st
 
@@ -31,6 +31,15 @@ def test_active_days_of_an_enrolment_are_exact_and_never_a_key(spark):
     assert keys and not any("date_interaction" in key for key in keys)
 
 
+def test_active_days_of_a_week_are_exact_and_never_a_key(spark):
+    weekly = weekly_engagement(_clicks(spark, (4, 1, "AAA", "2022K", None, 1)))
+    weeks = {(r.week, r.week_active_days, r.week_records, r.active_days_to_date) for r in weekly.where("id_student = 2").collect()}
+    assert weeks == {(-10, 2, 4, 2), (-1, 1, 2, 3), (0, 2, 4, 5), (1, 1, 2, 6), (9, 2, 4, 8), (28, 1, 2, 9)}
+    assert [r.week_active_days for r in weekly.where("id_student = 4").collect()] == [0]
+    keys = _aggregate_keys(weekly)
+    assert keys and not any("date_interaction" in key for key in keys)
+
+
 def test_daily_students_are_exact_and_stored_by_block(spark, scratch_dir):
     more = [(None, 1, "AAA", "2022K", 5, None), (7, 1, "AAA", "2022K", None, 3), (None, 1, "AAA", "2022K", None, 4)]
     _clicks(spark).write.parquet(f"{scratch_dir}/in/a")
