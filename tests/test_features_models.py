@@ -97,6 +97,20 @@ def test_logistic_matches_reference_optimum(planted):
     assert np.max(np.abs(got - _logistic_optimum(x, y))) < 1e-4
 
 
+def test_logistic_of_four_classes_needs_few_passes(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(500, 3)) * [1, 1, 30]
+    y = (2 * x[:, 0] + rng.normal(size=500)).round().clip(-1, 2) + 1
+    df = spark.createDataFrame([(float(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", "features"])
+    settings = md.ModelSettings(logistic_max_iter=12)
+    model = md.make_classifier("logistic_regression", 500, 4, settings).fit(df)
+    # At the optimum the penalty balances the loss: weights equal the sum of (truth - probability) * features.
+    p = np.array([r.probability.toArray() for r in model.transform(df).select("probability").collect()])
+    missed = (y[:, None] == np.arange(4)) - p
+    assert np.allclose(missed.T @ x, model.coefficientMatrix.toArray(), atol=1e-5)
+    assert np.allclose(missed.sum(0), 0, atol=1e-5)
+
+
 def test_linear_regression_matches_least_squares(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(200, 3))
